@@ -35,7 +35,7 @@ BROWSER_TESTS = (
 MIN_FIELDS = 12
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def fields(line: Column) -> Column:
