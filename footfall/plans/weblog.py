@@ -236,3 +236,40 @@ select tier, count(*) as views from (
     else 'desktop' end as tier
   from (select lower(http_user_agent) as a from valid)) group by tier
 """
+
+ACCESS_LOG_INGEST_SQL = PARSED_ACCESS_LOG_SQL.replace(
+    "case when len(f) >= 12 then f[1] end as remote_addr,",
+    "case when len(f) >= 12 then f[1] end as remote_addr,\n         case when len(f) >= 12 then f[2] end as remote_user,") + r"""
+select distinct on (file_path, byte_offset) file_path, byte_offset, remote_addr, remote_user, time_local, request,
+       status, body_bytes_sent, http_referer, http_user_agent, reject_reason
+from parsed
+"""
+
+STREAMING_LOG_INGEST_SQL = PARSED_ACCESS_LOG_SQL + r"""
+select distinct on (file_path, byte_offset) file_path, byte_offset, remote_addr, time_local, request,
+       status, body_bytes_sent, http_referer, http_user_agent, reject_reason
+from parsed
+"""
+
+STREAMING_HOURLY_VIEWS_SQL = PARSED_ACCESS_LOG_SQL + (
+    "select date_trunc('hour', ts) as hour_start, count(*) as views from valid where ts is not null group by 1")
+
+STREAMING_ITEM_VIEW_COUNTS_SQL = r"""
+select item_id, count(*) as views, count(distinct user_id) as viewers, max(viewed_at) as last_viewed_at
+from job_views where item_id is not null group by item_id
+"""
+
+
+def run_access_log_ingest(spark: SparkSession, root: str, table: str) -> None:
+    """Append the lines of log files not yet in the typed table at ``table``.
+
+    Files already ingested are skipped whole; within new files each (file_path,
+    byte_offset) is written once, so a rerun after a stop adds no line twice.
+    """
+    from footfall.streaming.common import _is_dir
+    from footfall.streaming.weblog import append_new_lines
+    lines = read_table(spark, root, "access_log").select("file_path", "byte_offset", "line")
+    if _is_dir(spark, table):
+        done = spark.read.parquet(table).select("file_path").distinct()
+        lines = lines.join(done, "file_path", "left_anti")
+    append_new_lines(lines, table)

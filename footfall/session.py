@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,23 +29,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+_LOCAL_ROOT: str | None = None
+
 
-    Only when the session names none and runs in local mode (a test run) is a fresh folder
-    made under the system temporary directory and registered, so that iterative jobs can cut
-    lineage.  A cluster session without the setting is an error.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Iterative jobs checkpoint under it and streaming jobs keep their progress and output
+    there.  Only a local-mode session without the setting (a test run) gets a fresh folder
+    under the system temporary directory; a cluster session without it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="footfall-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    global _LOCAL_ROOT
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if _LOCAL_ROOT is None:
+        _LOCAL_ROOT = tempfile.mkdtemp(prefix="footfall-")
+    return _LOCAL_ROOT
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint()`` writes to, registered on first use."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(spark), "lineage"))
+    return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared root for one run of a job."""
+    return os.path.join(shared_root(spark), "footfall-runs", f"{name}-{uuid.uuid4().hex}")
 
 
 def table_path(root: str, name: str) -> str:
