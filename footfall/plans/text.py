@@ -75,3 +75,14 @@ def run_tokenize(spark: SparkSession, root: str, out: str) -> DataFrame:
     toks = corpus_tokenize(spark, root)
     sinks.write_lines(toks.select(F.concat_ws("\t", "key", F.array_join("tokens", " ")).alias("value")), out, replace=True)
     return toks.filter("failed").agg(F.count(F.lit(1)).alias("FAILDOCS"))
+
+
+# Reference SQL (DuckDB) for the dictionary cleaning.
+LEXICON_CLEAN_SQL = r"""
+select distinct word, role from (
+  select regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') as word,
+         case when starts_with(regexp_replace(file_path, '^.*/', ''), 'x-')
+              then regexp_replace(regexp_replace(file_path, '^.*/', ''), '\.dic$', '') else 'vocabulary' end as role
+  from lexicon)
+where word <> '' and not starts_with(word, '#') and not regexp_full_match(word, '-[0-9]+')
+"""

@@ -9,14 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "footfall") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "footfall",
+                  driver_memory: str = "12g") -> SparkSession:
     """A session with the settings every job assumes.
 
     Adaptive execution re-plans joins and coalesces partitions from runtime sizes and splits
-    skewed join partitions; the zone is UTC so zone-less timestamps never shift.
+    skewed join partitions; the zone is UTC so zone-less timestamps never shift.  In local
+    mode the driver JVM is the only executor, so its heap is sized here.
     """
+    builder = SparkSession.builder.master(master)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -24,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
