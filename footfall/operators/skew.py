@@ -18,16 +18,19 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 512
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_MIN_ROWS,
-             max_keys: int = MAX_HOT_KEYS, max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None,
+             max_keys: int | None = None, max_salts: int | None = None) -> DataFrame:
     """The heaviest keys (at most ``max_keys``) with over ``min_rows`` rows, and a bucket count."""
+    min_rows = min_rows or HOT_MIN_ROWS
+    max_keys = max_keys or MAX_HOT_KEYS
+    max_salts = max_salts or MAX_SALTS
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return (counts.filter(F.col("_n") > min_rows).orderBy(F.desc("_n")).limit(max_keys)
             .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(min_rows)), F.lit(max_salts)).cast("int").alias("_salts")))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], spread: list[str],
-                min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS, max_salts: int = MAX_SALTS,
+                min_rows: int | None = None, max_keys: int | None = None, max_salts: int | None = None,
                 hot: DataFrame | None = None) -> DataFrame:
     """Inner equi-join on ``keys`` with heavy keys split over salt buckets.
 
