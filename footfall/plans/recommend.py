@@ -433,3 +433,8 @@ select user_id, item_id, least(greatest(sr / s, lo), hi) as score from (
   where not exists (select 1 from p q where q.user_id = p.user_id and q.item_id = eb.j)
   group by 1, 2), rng where c >= 2
 """
+
+
+def run_catalog_upsert(spark: SparkSession, root: str, catalog: str) -> DataFrame:
+    """Merge the ``postings`` table into the catalog folder ``catalog``."""
+    return C.merge_catalog(read_table(spark, root, "postings"), catalog)
