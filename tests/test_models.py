@@ -98,3 +98,33 @@ def test_agglomerate_matches_one_merge_at_a_time(spark):
         _, x, y = min(cands)
         cl[x] |= cl.pop(y)
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, cl.values()))
+
+
+def test_als_tiers_match_scoring_every_pair(spark, sf001):
+    from footfall.operators.neighbours import top_n
+    p = rated(spark, sf001).cache()
+    model, users, items = FZ.als_model(p, 10, 0.05, 10, 42)
+    every_pair = users.crossJoin(items)  # brute force for the test only
+    full = model.transform(every_pair.select("user_id", "item_id", "u", "i")).select(
+        "user_id", "item_id", F.col("prediction").cast("double").alias("score"))
+    want = top_n(full.join(p.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"),
+                 "user_id", "item_id", "score", 5)
+    recs = FZ.als_scores(p, None, n=5, base=2)
+    got = top_n(recs.join(p.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"),
+                "user_id", "item_id", "score", 5)
+    assert {(r.user_id, r["rank"]): r.item_id for r in got.collect()} == \
+        {(r.user_id, r["rank"]): r.item_id for r in want.collect()}
+
+
+def test_cluster_offers_cover_best_unrated(spark):
+    p = prefs(spark)
+    members = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 1), (5, 3)], "user_id bigint, cluster bigint")
+    got = {(r.user_id, r.item_id): r.score for r in CL.cluster_scores(p, members, n=10).collect()}
+    rated_pairs = {(u, i) for u, i, _ in RATINGS}
+    by_cluster = {}
+    for u, i, r in RATINGS:
+        c = {1: 1, 2: 1, 3: 3, 4: 1, 5: 3}[u]
+        by_cluster.setdefault((c, i), []).append(r)
+    want = {(u, i): sum(v) / len(v) for u in range(1, 6) for (c, i), v in by_cluster.items()
+            if c == {1: 1, 2: 1, 3: 3, 4: 1, 5: 3}[u] and (u, i) not in rated_pairs}
+    assert got == want
