@@ -28,8 +28,9 @@ def _positioned_tokens(docs: DataFrame, words: DataFrame) -> DataFrame:
     chars = (runs.filter(F.col("han"))
              .select("doc_id", "run", F.posexplode(F.regexp_extract_all("text", F.lit("(.)"), 1)).alias("start", "ch"),
                      "text"))
-    max_len = words.select(F.max(F.length("word"))).scalar()
-    cands = (chars.select("doc_id", "run", "start", "text", F.explode(F.sequence(F.lit(1), F.coalesce(max_len, F.lit(1)))).alias("len"))
+    # Only the word lengths the dictionary holds are tried (a handful of values).
+    lengths = words.select(F.sort_array(F.collect_set(F.length("word")))).scalar()
+    cands = (chars.select("doc_id", "run", "start", "text", F.explode(lengths).alias("len"))
              .filter(F.col("start") + F.col("len") <= F.length("text"))
              .withColumn("token", F.substring("text", F.col("start") + 1, F.col("len"))))
     matches = (cands.join(F.broadcast(words.select(F.col("word").alias("token")).distinct()), "token")
