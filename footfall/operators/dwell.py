@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.sources.cell_records import parse_sighting_time
 
 
 def parse_cuts(cuts: str) -> list[int]:
@@ -39,16 +38,17 @@ def _slot_of(hour: Column, cuts: str) -> tuple[Column, Column]:
     return label, end
 
 
-def classify_sightings(sightings: DataFrame, date: str, cuts: str, time_col: str = "time_raw") -> DataFrame:
-    """Add ``reason`` (LINESKIP, OUTOFTIMESKIP, TIMESKIP or KEPT), ``slot`` and ``slot_end``.
+def classify_sightings(sightings: DataFrame, date: str, cuts: str) -> DataFrame:
+    """Add ``reason`` (LINESKIP, OUTOFTIMESKIP, TIMESKIP or KEPT), ``slot`` and ``slot_end``
+    to parsed sightings (see :func:`footfall.sources.cell_records.parse_cell_records`).
 
     The date prefix is tested before the time is parsed, so a garbled time of another day
     is out of time; a kept time must be exactly ``date H:mm:ss``; hours at or past the last
     cut are out of time.
     """
     _dt.date.fromisoformat(date)
-    raw = F.col(time_col)
-    ts = parse_sighting_time(raw)
+    raw = F.col("time_raw")
+    ts = F.col("ts")
     hour = F.hour(ts)
     slot, end_hour = _slot_of(hour, cuts)
     reason = (F.when(raw.isNull(), "LINESKIP")
@@ -59,7 +59,6 @@ def classify_sightings(sightings: DataFrame, date: str, cuts: str, time_col: str
     midnight = F.lit(date).cast("date").cast("timestamp_ntz")
     return sightings.withColumns({
         "reason": reason,
-        "ts": ts,
         "slot": slot,
         "slot_end": F.timestamp_add("HOUR", end_hour, midnight),
     })

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import dwell as D
-from footfall.session import read_table
+from footfall.session import read_table, spread
 from footfall.sources import sinks
 from footfall.sources.cell_records import parse_cell_records
 
@@ -20,7 +20,7 @@ CUTS = "07-09-17-24"
 
 
 def sightings(spark: SparkSession, root: str) -> DataFrame:
-    return parse_cell_records(read_table(spark, root, "cell_records").select("file_name", "line"))
+    return parse_cell_records(spread(read_table(spark, root, "cell_records").select("file_name", "line")))
 
 
 def cell_records_ingest(spark: SparkSession, root: str) -> DataFrame:

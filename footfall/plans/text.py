@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import text as T
-from footfall.session import read_table
+from footfall.session import read_table, spread
 from footfall.sources import sinks
 from footfall.sources.corpus import clean_lexicon, decode_documents
 
@@ -22,7 +22,7 @@ def lexicon_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return decode_documents(read_table(spark, root, "corpus").select("path", "content"))
+    return decode_documents(spread(read_table(spark, root, "corpus").select("path", "content")))
 
 
 def corpus_tokenize(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import weblog as W
-from footfall.session import read_table
+from footfall.session import read_table, spread
 from footfall.sources import sinks
 from footfall.sources.access_log import distinct_lines, parse_access_log, valid_requests
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """Parsed requests of every raw line (repeated rows kept)."""
-    return parse_access_log(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line"))
+    return parse_access_log(spread(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line")))
 
 
 def page_views_report(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df):
+    """Repartition a scan that yields fewer partitions than the cluster has task slots.
+
+    Parsing raw lines is CPU-bound per row.  A large input arrives in many splits and is
+    returned unchanged (no extra shuffle); a small one held in a single file or row group
+    would otherwise be parsed by one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

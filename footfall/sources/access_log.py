@@ -20,29 +20,36 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Otherwise ``STATUS`` marks a status that is not a 32-bit integer, is -1 or is at least
     400, and ``CRAWLER`` an agent carrying a crawler marker; valid rows have NULL.
     Other columns of ``lines`` pass through.
+
+    The fields come out of a one-row ``inline`` over the split line.  Filters on them (every
+    report filters on ``reject_reason``) cannot be pushed below the generator, so each line
+    is split once instead of once per field the filter mentions.
     """
-    arr = L.fields(F.col(line_col))
-    long_enough = F.size(arr) >= L.MIN_FIELDS
-
-    def keep(c):
-        return F.when(long_enough, c)
-
-    parsed = lines.withColumn("_f", arr).withColumns({
-        "remote_addr": keep(F.get(F.col("_f"), 0)),
-        "remote_user": keep(F.get(F.col("_f"), 1)),
-        "time_local": keep(F.substring(F.get(F.col("_f"), 3), 2, 1 << 30)),
-        "request": keep(F.get(F.col("_f"), 6)),
-        "status": keep(L.parse_int32(F.get(F.col("_f"), 8))),
-        "body_bytes_sent": keep(L.parse_int64(F.get(F.col("_f"), 9))),
-        "http_referer": keep(F.get(F.col("_f"), 10)),
-        "http_user_agent": keep(L.user_agent(F.col("_f"))),
-    })
+    f = F.col("_f")
+    long_enough = F.size(f) >= L.MIN_FIELDS
+
+    def keep(c, name):
+        return F.when(long_enough, c).alias(name)
+
+    fields = F.struct(
+        keep(F.get(f, 0), "remote_addr"),
+        keep(F.get(f, 1), "remote_user"),
+        keep(F.substring(F.get(f, 3), 2, 1 << 30), "time_local"),
+        keep(F.get(f, 6), "request"),
+        keep(L.parse_int32(F.get(f, 8)), "status"),
+        keep(L.parse_int64(F.get(f, 9)), "body_bytes_sent"),
+        keep(F.get(f, 10), "http_referer"),
+        keep(L.user_agent(f), "http_user_agent"),
+        long_enough.alias("_long"),
+    )
+    parsed = (lines.withColumn("_f", L.fields(F.col(line_col)))
+              .select(*lines.columns, F.inline(F.array(fields))))
     reason = (
-        F.when(~long_enough, "SHORT")
+        F.when(~F.col("_long"), "SHORT")
         .when(~L.status_ok(F.col("status")), "STATUS")
         .when(L.is_crawler(F.col("http_user_agent")), "CRAWLER")
     )
-    return parsed.withColumn("reject_reason", reason).drop("_f")
+    return parsed.withColumn("reject_reason", reason).drop("_long")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:

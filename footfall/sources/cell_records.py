@@ -43,30 +43,25 @@ def parse_cell_records(records: DataFrame) -> DataFrame:
     """One typed row per input row: feed, imsi, imei, cell, time_raw, ts, reject_reason.
 
     A line too short to hold its feed's time field is ``LINESKIP`` with every parsed field
-    NULL; a time that is not exactly ``yyyy-MM-dd H:mm:ss`` is ``TIMESKIP``.
+    NULL; a time that is not exactly ``yyyy-MM-dd H:mm:ss`` is ``TIMESKIP``.  The fields are
+    produced by a one-row ``inline`` so later filters cannot re-split or re-parse each line.
     """
-    feed = feed_of(F.col("file_name"))
-    arr = tab_fields(F.col("line"))
     pos = F.col("feed") == "POS"
+    f = F.col("_f")
 
     def pick(name):
-        return F.when(pos, F.get(F.col("_f"), FEED_LAYOUT["POS"][name])).otherwise(
-            F.get(F.col("_f"), FEED_LAYOUT["NET"][name]))
+        return F.when(pos, F.get(f, FEED_LAYOUT["POS"][name])).otherwise(F.get(f, FEED_LAYOUT["NET"][name]))
 
     time_pos = F.when(pos, F.lit(FEED_LAYOUT["POS"]["time"])).otherwise(F.lit(FEED_LAYOUT["NET"]["time"]))
-    long_enough = F.size(F.col("_f")) > time_pos
-
-    def keep(c):
-        return F.when(long_enough, c)
-
-    out = (records.withColumn("feed", feed).withColumn("_f", arr)
-           .withColumns({
-               "imsi": keep(pick("imsi")),
-               "imei": keep(pick("imei")),
-               "cell": keep(pick("cell")),
-               "time_raw": keep(pick("time")),
-           })
-           .withColumn("ts", parse_sighting_time(F.col("time_raw")))
-           .withColumn("reject_reason", F.when(~long_enough, "LINESKIP").when(F.col("ts").isNull(), "TIMESKIP"))
-           .drop("_f"))
-    return out
+    long_enough = F.size(f) > time_pos
+
+    def keep(c, name):
+        return F.when(long_enough, c).alias(name)
+
+    fields = F.struct(keep(pick("imsi"), "imsi"), keep(pick("imei"), "imei"), keep(pick("cell"), "cell"),
+                      keep(pick("time"), "time_raw"), long_enough.alias("_long"))
+    split = (records.withColumn("feed", feed_of(F.col("file_name"))).withColumn("_f", tab_fields(F.col("line")))
+             .select(*records.columns, "feed", F.inline(F.array(fields))))
+    timed = split.select(*split.columns, F.inline(F.array(F.struct(parse_sighting_time(F.col("time_raw")).alias("ts")))))
+    return (timed.withColumn("reject_reason", F.when(~F.col("_long"), "LINESKIP").when(F.col("ts").isNull(), "TIMESKIP"))
+            .drop("_long"))
