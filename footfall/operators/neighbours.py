@@ -44,20 +44,29 @@ def cityblock_nearest(prefs: DataFrame, n: int = 2, axis: str = "user") -> DataF
     ``s = 1 / (1 + na + nb - 2k)`` is positive for every pair.  An entity that shares nothing
     with ``u`` can only make ``u``'s top ``n`` if it is among the ``n + 1`` globally smallest
     profiles (by size, then id): any other disjoint entity has at least ``n`` better ones
-    ahead of it.  So the candidates are the overlapping entities plus those few, and no
-    all-pairs product is formed.
+    ahead of it.  So each entity's best ``n`` overlapping partners are merged with those few
+    and ranked again, and no all-pairs product is formed.  (A small-profile entity that does
+    overlap but missed the overlapping top ``n`` scores even lower when treated as disjoint,
+    so it cannot enter the result.)
     """
     sizes = profile_sizes(prefs, axis)
+
+    def with_sizes(df):
+        return (df.join(sizes.withColumnsRenamed({"e": "a", "n": "na"}), "a")
+                .join(sizes.withColumnsRenamed({"e": "b", "n": "nb"}), "b"))
+
+    def sim(k):
+        return (1.0 / (1.0 + F.col("na") + F.col("nb") - 2 * k)).cast("double")
+
     overlap = (co_ratings(prefs.withColumn("rating", F.lit(1.0)), axis)
                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("k")))
-    overlap = symmetric(overlap)
+    scored = with_sizes(overlap).select("a", "b", sim(F.col("k")).alias("similarity"))
+    best_overlap = top_n(symmetric(scored), "a", "b", "similarity", n).select("a", "b", "similarity")
     smallest = sizes.orderBy("n", "e").limit(n + 1).select(F.collect_list(F.struct("e", "n"))).scalar()
-    disjoint = (sizes.select(F.col("e").alias("a"), F.explode(smallest).alias("c"))
-                .select("a", F.col("c.e").alias("b"), F.lit(0).cast("bigint").alias("k"))
-                .filter(F.col("a") != F.col("b")))
-    cand = (overlap.unionByName(disjoint).groupBy("a", "b").agg(F.max("k").alias("k"))
-            .join(sizes.withColumnsRenamed({"e": "a", "n": "na"}), "a")
-            .join(sizes.withColumnsRenamed({"e": "b", "n": "nb"}), "b"))
-    sim = 1.0 / (1.0 + F.col("na") + F.col("nb") - 2 * F.col("k"))
-    ranked = top_n(cand.withColumn("similarity", sim.cast("double")), "a", "b", "similarity", n)
+    disjoint = (sizes.select(F.col("e").alias("a"), F.col("n").alias("na"), F.explode(smallest).alias("c"))
+                .select("a", F.col("c.e").alias("b"), "na", F.col("c.n").alias("nb"))
+                .filter(F.col("a") != F.col("b"))
+                .select("a", "b", sim(F.lit(0)).alias("similarity")))
+    cand = best_overlap.unionByName(disjoint).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    ranked = top_n(cand, "a", "b", "similarity", n)
     return ranked.select(F.col("a").alias("user_id"), "rank", F.col("b").alias("neighbour_id"), "similarity")
