@@ -86,3 +86,19 @@ select distinct word, role from (
   from lexicon)
 where word <> '' and not starts_with(word, '#') and not regexp_full_match(word, '-[0-9]+')
 """
+
+
+def run_category_profiles(spark: SparkSession, tokens_path: str, model_path: str, out: str) -> DataFrame:
+    """Classify tokenised text (``key<TAB>tokens`` lines) with a stored model by complement
+    naive Bayes and write ``key<TAB>label<TAB>docs`` lines, replacing earlier output.
+
+    Returns the number of documents that had no known term (labelled ``unknown``).
+    """
+    from footfall.sources.corpus import read_keyed_text
+    docs = read_keyed_text(spark, tokens_path)
+    model = T.BayesModel.load(spark, model_path)
+    labelled = T.classify_bayes(T.term_counts(docs, 1), docs.select("doc_id", "key"), model, complement=True)
+    profiles = T.category_profiles(labelled)
+    sinks.write_lines(profiles.select(F.concat_ws("\t", "key", "label", F.col("docs").cast("string")).alias("value")),
+                      out, replace=True)
+    return labelled.filter(F.col("label") == "unknown").agg(F.count(F.lit(1)).alias("unknown"))
