@@ -63,7 +63,7 @@ def run_dwell(spark: SparkSession, root: str, out: str, date: str, cuts: str) ->
     return sighting_rejects(spark, root, date, cuts)
 
 
-# Reference SQL (DuckDB) for the dwell family; SIGHTINGS_SQL parses and classifies lines.
+# Expected-result SQL (DuckDB) for the dwell family; SIGHTINGS_SQL parses and classifies lines.
 SIGHTINGS_SQL = r"""
 with raw as (
   select file_name, line, case when starts_with(file_name, 'POS') then 'POS' else 'NET' end as feed,

@@ -218,7 +218,7 @@ def fresh_job_recommendations(spark: SparkSession, root: str, cutoff: str = EXPI
     return _job_lists(viewed(spark, root), blocked)
 
 
-# Reference SQL (DuckDB).  CLEAN_RATINGS_SQL defines P (cleaned ratings) and B (distinct
+# Expected-result SQL (DuckDB).  CLEAN_RATINGS_SQL defines P (cleaned ratings) and B (distinct
 # views); the similarity statements share one template per axis and method.
 CLEAN_RATINGS_SQL = r"""
 with p as (

@@ -77,7 +77,7 @@ def run_tokenize(spark: SparkSession, root: str, out: str) -> DataFrame:
     return toks.filter("failed").agg(F.count(F.lit(1)).alias("FAILDOCS"))
 
 
-# Reference SQL (DuckDB) for the dictionary cleaning.
+# Expected-result SQL (DuckDB) for the dictionary cleaning.
 LEXICON_CLEAN_SQL = r"""
 select distinct word, role from (
   select regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') as word,

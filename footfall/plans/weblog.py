@@ -137,7 +137,7 @@ def run_agent_hits(spark: SparkSession, root: str, out: str) -> None:
     sinks.write_lines(sinks.key_value_lines(agent_hits_report(spark, root), "user_agent", "hits"), out)
 
 
-# Reference SQL (DuckDB dialect) over the raw ``access_log`` table, stating what each
+# Expected-result SQL (DuckDB dialect) over the raw ``access_log`` table, stating what each
 # report returns; tests compare the Spark reports with it.  PARSED_ACCESS_LOG_SQL is the
 # shared parsing step: one row per raw line with its fields and outcome.
 PARSED_ACCESS_LOG_SQL = r"""

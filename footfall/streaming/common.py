@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,4 +68,4 @@ def run_available(query_writer, checkpoint: str):
     return q
 
 
-__all__ = ["table_stream", "write_versions", "latest_versions", "run_available", "Window"]
+__all__ = ["table_stream", "write_versions", "latest_versions", "run_available"]

@@ -51,7 +51,7 @@ def dense_converged(pairs, d=0.85):
     return {node: vec[idx[node]] for node in nodes}
 
 
-def test_pages_fixture_ten_rounds(spark):
+def test_four_page_graph_ten_rounds(spark):
     got = {r.node: r.rank for r in PR.pagerank_fixed(_edges(spark, PAGES)).collect()}
     want = {1: 0.037500, 2: 0.373893, 3: 0.206376, 4: 0.382231}
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
@@ -86,7 +86,7 @@ def test_converged_pagerank_matches_eigenvector(spark, sf001):
     assert all(abs(got[k] - want[k]) <= 1e-4 * want[k] for k in want)
 
 
-def test_matrix_fixture(spark):
+def test_small_matrix_product(spark):
     a = [(1, 1, 1), (1, 4, 3), (2, 1, 2), (2, 2, 5), (2, 4, 4), (3, 4, 1), (4, 1, 4), (4, 2, 7), (4, 3, 1), (4, 4, 2)]
     b = [(1, 1, 5), (2, 2, 2), (4, 1, 3), (4, 2, 1)]
     df = lambda rows: spark.createDataFrame(rows, "i bigint, j bigint, value bigint")

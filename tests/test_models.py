@@ -18,7 +18,7 @@ def prefs(spark):
     return spark.createDataFrame(RATINGS, "user_id bigint, item_id bigint, rating double")
 
 
-def test_fixture_similarities(spark):
+def test_sample_ratings_similarities(spark):
     p = prefs(spark)
     want = {"pearson": {2: -0.764265, 4: 1.0, 5: 0.944911}, "euclidean": {2: 0.305527, 3: 0.25, 4: 0.738796, 5: 0.607719},
             "cosine": {2: 0.796450, 3: 1.0, 4: 0.997054, 5: 0.995169},
@@ -29,7 +29,7 @@ def test_fixture_similarities(spark):
         assert all(abs(got[k] - v) < 1e-6 for k, v in expect.items()), method
 
 
-def test_fixture_slope_one_and_user_based(spark):
+def test_sample_ratings_slope_one_and_user_based(spark):
     from footfall.operators import neighbours as N
     from footfall.operators import recommend as R
     p = prefs(spark)

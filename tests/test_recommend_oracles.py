@@ -39,3 +39,19 @@ MODEL_CASES = [
 @pytest.mark.parametrize("query,sql,keys", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
 def test_models_match_sql(spark, sf001, query, sql, keys):
     assert_same(query(spark, sf001), sql, sf001, rel=1e-9, keys=keys)
+
+
+def test_user_item_vectors_brute_force(spark, sf001):
+    latest = {}
+    for r in spark.read.parquet(f"{sf001}/ratings.parquet").collect():
+        if r.rating is None:
+            continue
+        key = (r.user_id, r.item_id)
+        if key not in latest or (r.rated_at, r.rating) > latest[key]:
+            latest[key] = (r.rated_at, r.rating)
+    want = {}
+    for (u, i), (_, rating) in latest.items():
+        want.setdefault(u, []).append((i, rating))
+    want = {u: sorted(v) for u, v in want.items()}
+    got = {r.user_id: [(x.item_id, x.rating) for x in r.items] for r in P.user_item_vectors(spark, sf001).collect()}
+    assert got == want
