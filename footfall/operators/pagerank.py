@@ -39,9 +39,11 @@ class _Propagator:
         hot = F.broadcast(hot_keys(transitions, ["src"]).cache())
         self.hot = hot
         salts = F.coalesce(F.col("_salts"), F.lit(1))
+        # Checkpointed (not cached) so the table keeps its partitioning across rounds and
+        # survives the loss of an executor.
         self.edges = (transitions.join(hot, ["src"], "left")
                       .withColumn("_salt", F.pmod(F.xxhash64("dst"), salts).cast("int")).drop("_salts")
-                      .repartition(partitions, "src", "_salt").persist())
+                      .repartition(partitions, "src", "_salt").checkpoint())
         self.partitions = partitions
 
     def step(self, ranks: DataFrame) -> DataFrame:
@@ -53,7 +55,6 @@ class _Propagator:
                 .groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("inflow")))
 
     def release(self):
-        self.edges.unpersist()
         self.hot.unpersist()
 
 
@@ -93,7 +94,7 @@ def pagerank_fixed(edges: DataFrame, iterations: int = 10, damping: float = 0.85
     return ranks.select("node", norm.cast("double").alias("rank"))
 
 
-def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                        max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
     """Stationary PageRank with dead-end rank shared out evenly.
 
