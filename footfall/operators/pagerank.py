@@ -63,21 +63,31 @@ def _partitions(spark) -> int:
 
 
 def pagerank_fixed(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
-                   initial: float = 1.0) -> DataFrame:
+                   initial: float = 1.0, start: DataFrame | None = None) -> DataFrame:
     """The ten-round job: ``r'(t) = (1-d)/N * M + d * sum weight(s,t) * r(s)``.
 
     ``M`` is the rank held by nodes with out-edges; rank on nodes without out-edges is lost.
     Out-degrees count repeated rows.  The result is normalised to sum to one (NULL when the
-    total is zero).  No rounding between rounds.
+    total is zero).  No rounding between rounds.  ``start`` (node, rank) gives starting ranks;
+    its nodes join the graph, and nodes it lacks start at ``initial``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    nodes = graph_nodes(edges).persist()
+    nodes = graph_nodes(edges)
+    if start is not None:
+        nodes = nodes.union(start.select("node")).distinct()
+    nodes = nodes.persist()
     n = nodes.count()
     trans = transition_weights(edges, count_repeats=True)
     sources = trans.select(F.col("src").alias("node")).distinct().persist()
     prop = _Propagator(trans, _partitions(spark))
-    ranks = nodes.withColumn("rank", F.lit(float(initial))).checkpoint()
+    if start is None:
+        ranks = nodes.withColumn("rank", F.lit(float(initial))).checkpoint()
+    else:
+        given = start.groupBy("node").agg(F.first("rank").alias("_r"))
+        ranks = (nodes.join(given, "node", "left")
+                 .select("node", F.coalesce(F.col("_r").cast("double"), F.lit(float(initial))).alias("rank"))
+                 .checkpoint())
     for _ in range(iterations):
         # Rank held by nodes with out-edges, as a scalar subquery over the checkpointed
         # ranks: no driver round trip and no growth of the plan.

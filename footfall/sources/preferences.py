@@ -32,3 +32,20 @@ def read_preferences(spark, path: str, boolean: bool = False) -> DataFrame:
     if boolean:
         return boolean_preferences(df)
     return df.filter(F.col("rating").isNotNull())
+
+
+def read_triples(spark, path: str, schema: str) -> DataFrame:
+    """Delimited text (tab or comma) with the columns of ``schema`` (``"name type, ..."``).
+
+    Lines whose fields do not parse as the declared types are dropped.  Serves edge lists
+    (``src bigint, dst bigint``), starting ranks (``node bigint, rank double``) and sparse
+    matrices (``i bigint, j bigint, value bigint``).
+    """
+    cols = [c.strip().split() for c in schema.split(",")]
+    parts = F.split(F.col("value"), "[\t,]")
+    df = spark.read.text(path).select(*[F.get(parts, k).try_cast(t).alias(n) for k, (n, t) in enumerate(cols)])
+    cond = None
+    for n, _ in cols:
+        c = F.col(n).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return df.filter(cond)
