@@ -18,6 +18,11 @@ from footfall.sources import sinks
 from footfall.sources.access_log import distinct_lines, parse_access_log, valid_requests
 
 
+# Columns of the typed request table, after (file_path, byte_offset) and before reject_reason.
+REQUEST_OUTPUT = ("remote_addr", "remote_user", "time_local", "request", "status",
+                  "body_bytes_sent", "http_referer", "http_user_agent")
+
+
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """Parsed requests of every raw line (repeated rows kept)."""
     return parse_access_log(spread(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line")))
@@ -95,10 +100,6 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return parse_access_log(lines).select("file_path", "byte_offset", *REQUEST_OUTPUT, "reject_reason")
 
 
-REQUEST_OUTPUT = ("remote_addr", "remote_user", "time_local", "request", "status",
-                  "body_bytes_sent", "http_referer", "http_user_agent")
-
-
 def device_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each valid request line (once per file_path, byte_offset) with its 42 device flags."""
     lines = distinct_lines(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line"))
