@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import near_duplicates
+from footfall.llm import near_duplicates, packing
 from footfall.session import read_table
 
 
@@ -13,3 +13,9 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence and a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
