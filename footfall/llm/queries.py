@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import near_duplicates, packing
+from footfall.llm import mixing, near_duplicates, packing, secrets
 from footfall.session import read_table
 
 
@@ -19,3 +19,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence and a checksum of its ids."""
     pieces = packing.pack(read_table(spark, root, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document."""
+    return mixing.taken_words(read_table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts and digest of the basic kinds, all reported spans, and how many look live."""
+    found = secrets.scan(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin(secrets.BASE_KINDS))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.written(secrets.reported()).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
