@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import mixing, near_duplicates, packing, secrets
+from footfall.llm import language, mixing, near_duplicates, packing, quality, secrets
+from footfall.llm.samples import fold
 from footfall.session import read_table
 
 
+QUALITY_FOLDS = 5
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
@@ -34,3 +39,25 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.written(secrets.reported()).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a model that hasn't seen the labels of the held-out fold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality_model(docs, spark, root))
+    return scored.select("doc_id", (fold("doc_id", QUALITY_FOLDS) == 0).alias("held_out"), "score",
+                         (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def quality_model(docs: DataFrame, spark: SparkSession, root: str) -> quality.AttentionModel:
+    """A model fitted to the quality labels of a data folder, without the held-out fold."""
+    labels = read_table(spark, root, "labels").filter(fold("doc_id", QUALITY_FOLDS) != 0)
+    return quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by a model that hasn't seen the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    model = language.train(docs, docs.filter(~held_out).select("doc_id", F.col("lang").alias("label")))
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
