@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language, mixing, near_duplicates, packing, quality, secrets
+from footfall.llm import language, main_text, mixing, near_duplicates, packing, quality, secrets
 from footfall.llm.samples import fold
 from footfall.session import read_table
 
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
     model = language.train(docs, docs.filter(~held_out).select("doc_id", F.col("lang").alias("label")))
     return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(read_table(spark, root, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
