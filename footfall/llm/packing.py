@@ -148,23 +148,31 @@ class Packer:
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal items out to windows with nearly equal sums; returns the items' positions per window."""
-    start = np.zeros(windows, np.int64)
-    partial = []
+    partial, merges = [], []
     for i, size in enumerate(sizes):
-        sums = start.copy()
+        sums = np.zeros(windows, np.int64)
         sums[-1] = size
-        partial.append((-size, i, sums, [[] for _ in range(windows - 1)] + [[i]]))
+        partial.append((-size, i, sums))
     heapq.heapify(partial)
-    made = len(sizes)
     while len(partial) > 1:
-        _, _, sums, items = heapq.heappop(partial)
-        _, _, others, more = heapq.heappop(partial)
+        _, a, sums = heapq.heappop(partial)
+        _, b, others = heapq.heappop(partial)
         met = sums + others[::-1]  # sums ascend, so the fullest window of one meets the emptiest of the other
         order = np.argsort(met, kind="stable")
         met = met[order] - met[order[0]]
-        heapq.heappush(partial, (-int(met[-1]), made, met, [items[i] + more[windows - 1 - i] for i in order.tolist()]))
-        made += 1
-    return partial[0][3] if partial else [[] for _ in range(windows)]
+        heapq.heappush(partial, (-int(met[-1]), len(sizes) + len(merges), met))
+        merges.append((a, b, order))
+    # from the last merge back, every partial partition learns which window each of its sums ended in
+    ends = {len(sizes) + len(merges) - 1: np.arange(windows)} if sizes else {}
+    for made in range(len(merges) - 1, -1, -1):
+        a, b, order = merges[made]
+        ends[a] = np.empty(windows, np.int64)
+        ends[a][order] = ends.pop(len(sizes) + made)
+        ends[b] = ends[a][::-1]
+    dealt: list[list[int]] = [[] for _ in range(windows)]
+    for i in range(len(sizes)):
+        dealt[ends[i][-1]].append(i)
+    return dealt
 
 
 def _cut(piece: Piece, at: int) -> tuple[Piece, Piece]:

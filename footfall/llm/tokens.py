@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 
 #: How a text falls into pieces before merging, as byte-level BPE vocabularies of this family define it.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,15 +51,15 @@ class Encoder:
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self._special}
         self._words = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._whole = Tokenizer.from_file(path)
-        self._word = lru_cache(maxsize=CACHED_WORDS)(lambda word: np.array(self._words.encode_ordinary(word), "<u4").tobytes())
+        self._word = lru_cache(maxsize=CACHED_WORDS)(lambda word: array("I", self._words.encode_ordinary(word)).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
+        """The ids of a text as unsigned 32-bit integers."""
         if any(s in text for s in self._special):  # their strings stand for one id each
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
         if _UNEVEN.search(text):  # runs of white space, where a blank doesn't always begin a piece
             words = _SPACED_WORD.findall(text)
         else:
             first, *rest = text.split(" ")
             words = [first, *[" " + w for w in rest]]
-        return np.frombuffer(b"".join(map(self._word, words)), "<u4")
+        return np.frombuffer(b"".join(map(self._word, words)), np.uint32)
