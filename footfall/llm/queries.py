@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language, main_text, mixing, near_duplicates, packing, quality, secrets
+from footfall.llm import graph_search, language, main_text, mixing, near_duplicates, packing, quality, secrets, top_k
 from footfall.llm.samples import fold
 from footfall.session import read_table
 
@@ -66,3 +66,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract(read_table(spark, root, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_k.largest_products(vectors.filter(F.col("vec_id") % 50 == 0), vectors)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return graph_search.nearest(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
