@@ -21,7 +21,7 @@ SAMPLE_DOCUMENTS = 6000
 PASSAGE_BYTES = 1000
 SAMPLE_PASSAGES = 64
 KEEP_SCORE = 0.3
-HIDDEN, ATTENTION, EPOCHS, BATCH, RATE = 32, 16, 12, 32, 0.004
+HIDDEN, ATTENTION, STEPS, BATCH, RATE = 32, 16, 2000, 32, 0.004
 PASSAGES_AT_ONCE = 4096
 
 #: Kinds of bytes: pairs of neighbours tell prose from lists, markup, shouting and noise.
@@ -97,15 +97,16 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Atten
     weights = {k: rng.normal(0, 1 / np.sqrt(s[0]), s) for k, s in shapes.items()} | {"encode_0": np.zeros(HIDDEN), "out_0": np.zeros(())}
     model, step = AttentionModel(weights), 0
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for epoch in range(EPOCHS if len(documents) else 0):
+    while documents and step < STEPS:
         order = rng.permutation(len(documents))
         for at in range(0, len(order), BATCH):
             batch = [documents[i] for i in order[at:at + BATCH]]
             step += 1
+            rate = RATE * max(0.0, 1 - step / STEPS)
             for k, g in model.gradients(np.concatenate(batch), _starts(batch), labels[order[at:at + BATCH]]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g**2
-                weights[k] = weights[k] - RATE * (1 - epoch / EPOCHS) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                weights[k] = weights[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
     return model
 
 

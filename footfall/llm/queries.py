@@ -35,8 +35,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts and digest of the basic kinds, all reported spans, and how many look live."""
     found = secrets.scan(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     base = F.filter("spans", lambda s: s["kind"].isin(secrets.BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, secrets.BASE_KINDS), F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.written(secrets.reported()).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
 

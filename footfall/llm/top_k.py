@@ -39,8 +39,10 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = K, scale:
     checkpoint_dir(vectors.sparkSession)
     given, asked = _whole_numbers(vectors, scale).checkpoint(), _whole_numbers(queries, scale).checkpoint()
     most = given.agg(F.max("_square")).first()[0] or 0.0
-    pivots = [r.embedding for r in given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
-    pivots = np.array([np.pad(p, (0, max(map(len, pivots)) - len(p))) for p in pivots]).reshape(len(pivots), -1)
+    chosen = [r.embedding for r in given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
+    pivots = np.zeros((len(chosen), max(map(len, chosen), default=1)))
+    for row, pivot in zip(pivots, chosen):
+        row[:len(pivot)] = pivot
     lift = np.sqrt(np.maximum(0, most - (pivots**2).sum(axis=1)))
 
     def to_pivots(x: np.ndarray, own_lift: np.ndarray) -> np.ndarray:
