@@ -1,53 +1,44 @@
 """Dictionary tokenising, term counts and naive Bayes classification.
 
-Tokenising runs entirely as DataFrame operations.  Text is cut into maximal runs of Han
-characters and of other letters and digits.  Other runs become one lower-cased token.
-Inside a Han run every substring that is a dictionary word is a token; each maximal stretch
-that no word covers contributes its consecutive character pairs (or the lone character).
-Tokens keep text order (start position, shorter first) and noise entries are dropped.
-
-The dictionary has a fixed size, so it is broadcast; documents are never gathered except
-to assemble each document's own token list.
+Text is cut into maximal runs of Han characters and of other letters and digits.  Other runs
+become one lower-cased token.  Inside a Han run every substring that is a dictionary word is a
+token; each maximal stretch that no word covers contributes its consecutive character pairs
+(or the lone character).  Tokens keep text order (start position, shorter first) and noise
+entries are dropped.
+
+The dictionary has a fixed size, so every task gets a copy and a document is tokenised where
+it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 NOISE_ROLES = ("x-noise-word", "x-noise-charactor")
-_RUNS = r"(\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+)"
-
-
-def _positioned_tokens(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """(doc_id, run, start, len, token) for every token before noise removal."""
-    runs = docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(_RUNS), 1)).alias("run", "text"))
-    runs = runs.withColumn("han", F.col("text").rlike(r"^\p{IsHan}"))
-    other = (runs.filter(~F.col("han"))
-             .select("doc_id", "run", F.lit(0).alias("start"), F.length("text").alias("len"), F.lower("text").alias("token")))
-    chars = (runs.filter(F.col("han"))
-             .select("doc_id", "run", F.posexplode(F.regexp_extract_all("text", F.lit("(.)"), 1)).alias("start", "ch"),
-                     "text"))
-    # Only the word lengths the dictionary holds are tried (a handful of values).
-    lengths = words.select(F.sort_array(F.collect_set(F.length("word")))).scalar()
-    cands = (chars.select("doc_id", "run", "start", "text", F.explode(lengths).alias("len"))
-             .filter(F.col("start") + F.col("len") <= F.length("text"))
-             .withColumn("token", F.substring("text", F.col("start") + 1, F.col("len"))))
-    matches = (cands.join(F.broadcast(words.select(F.col("word").alias("token")).distinct()), "token")
-               .select("doc_id", "run", "start", "len", "token"))
-    covered = (matches.select("doc_id", "run", F.explode(F.sequence("start", F.col("start") + F.col("len") - 1)).alias("start"))
-               .distinct())
-    free = chars.select("doc_id", "run", "start", "ch").join(covered, ["doc_id", "run", "start"], "left_anti")
-    by_pos = Window.partitionBy("doc_id", "run").orderBy("start")
-    free = free.withColumn("island", F.col("start") - F.row_number().over(by_pos))
-    island = Window.partitionBy("doc_id", "run", "island")
-    free = (free.withColumn("size", F.count(F.lit(1)).over(island))
-            .withColumn("next", F.lead("ch").over(island.orderBy("start"))))
-    pairs = (free.filter(F.col("next").isNotNull())
-             .select("doc_id", "run", "start", F.lit(2).alias("len"), F.concat("ch", "next").alias("token")))
-    singles = (free.filter(F.col("size") == 1)
-               .select("doc_id", "run", "start", F.lit(1).alias("len"), F.col("ch").alias("token")))
-    return other.unionByName(matches).unionByName(pairs).unionByName(singles)
+_RUNS = regex.compile(r"(\p{Han}+)|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
+_FREE = regex.compile(rb"\x00+")
+
+
+def segment(text: str | None, words: frozenset[str], lengths: list[int]) -> Iterator[str]:
+    """Tokens of one text, noise included; ``lengths`` are the word lengths to try."""
+    for run in _RUNS.finditer(text or ""):
+        if not run[1]:
+            yield run[0].lower()
+            continue
+        han, covered = run[0], bytearray(len(run[0]))
+        found = [(i, n, han[i:i + n]) for i in range(len(han)) for n in lengths if i + n <= len(han) and han[i:i + n] in words]
+        for i, n, _ in found:
+            covered[i:i + n] = b"\x01" * n
+        for free in _FREE.finditer(covered):
+            a, b = free.span()
+            found += [(a, 1, han[a])] if b == a + 1 else [(i, 2, han[i:i + 2]) for i in range(a, b - 1)]
+        yield from (token for *_, token in sorted(found))
 
 
 def tokenize(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -56,14 +47,19 @@ def tokenize(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``lexicon`` is a cleaned (word, role) table: role ``vocabulary`` supplies words and the
     noise roles supply entries to drop.
     """
-    words = lexicon.filter(F.col("role") == "vocabulary").select("word")
-    noise = lexicon.filter(F.col("role").isin(*NOISE_ROLES)).select(F.col("word").alias("token")).distinct()
-    toks = _positioned_tokens(docs, words).join(F.broadcast(noise), "token", "left_anti")
-    lists = (toks.groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("run", "start", "len", "token"))).alias("_t"))
-             .select("doc_id", F.transform("_t", lambda x: x["token"]).alias("tokens")))
-    return (docs.select("doc_id", "key", "failed").join(lists, "doc_id", "left")
-            .select("doc_id", "key", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "failed"))
+    entries = lexicon.filter(F.col("role").isin("vocabulary", *NOISE_ROLES)).distinct().collect()
+    words = frozenset(r.word for r in entries if r.role == "vocabulary")
+    noise = frozenset(r.word for r in entries if r.role != "vocabulary")
+    lengths = sorted(set(map(len, words)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [[t for t in segment(text.as_py(), words, lengths) if t not in noise] for text in batch.column("text")]
+            columns = [batch.column("doc_id"), batch.column("key"), pa.array(tokens, pa.list_(pa.string())), batch.column("failed")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "tokens", "failed"])
+
+    fields = [docs.schema["doc_id"], docs.schema["key"], StructField("tokens", ArrayType(StringType())), docs.schema["failed"]]
+    return docs.select("doc_id", "key", "text", "failed").mapInArrow(run, StructType(fields))
 
 
 def term_counts(tokens: DataFrame, gram_size: int = 1) -> DataFrame:
@@ -91,9 +87,11 @@ class BayesModel:
         self.vocabulary = terms.select(F.count_distinct("term").alias("v"))
 
     def save(self, path: str) -> None:
+        """Write the model; totals and vocabulary are derived from the stored terms, so texts are read once."""
         self.terms.write.mode("overwrite").parquet(f"{path}/terms")
-        self.totals.write.mode("overwrite").parquet(f"{path}/totals")
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        stored = BayesModel.load(self.terms.sparkSession, path)
+        stored.totals.write.mode("overwrite").parquet(f"{path}/totals")
+        stored.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark, path: str) -> "BayesModel":

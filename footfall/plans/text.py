@@ -92,7 +92,8 @@ def run_category_profiles(spark: SparkSession, tokens_path: str, model_path: str
     """Classify tokenised text (``key<TAB>tokens`` lines) with a stored model by complement
     naive Bayes and write ``key<TAB>label<TAB>docs`` lines, replacing earlier output.
 
-    Returns the number of documents that had no known term (labelled ``unknown``).
+    Returns one row: ``FAILDOCS``, the lines that hold no tokens field and so can't be
+    classified, and ``unknown``, the documents without a known term.
     """
     from footfall.sources.corpus import read_keyed_text
     docs = read_keyed_text(spark, tokens_path)
@@ -101,4 +102,5 @@ def run_category_profiles(spark: SparkSession, tokens_path: str, model_path: str
     profiles = T.category_profiles(labelled)
     sinks.write_lines(profiles.select(F.concat_ws("\t", "key", "label", F.col("docs").cast("string")).alias("value")),
                       out, replace=True)
-    return labelled.filter(F.col("label") == "unknown").agg(F.count(F.lit(1)).alias("unknown"))
+    failed = docs.select("doc_id", "failed").join(labelled.select("doc_id", "label"), "doc_id")
+    return failed.agg(F.count_if("failed").alias("FAILDOCS"), F.count_if(F.col("label") == "unknown").alias("unknown"))

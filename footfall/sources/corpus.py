@@ -55,13 +55,13 @@ def read_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_keyed_text(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, key, tokens) from ``key<TAB>space-separated tokens`` lines, one document per line.
+    """(doc_id, key, tokens, failed) from ``key<TAB>space-separated tokens`` lines, one document per line.
 
-    A line without a tab is a key with no tokens; ``doc_id`` is the line's file and position.
+    A line without a tab has failed: it is a key with no tokens; ``doc_id`` is the line's file and position.
     """
     lines = spark.read.text(path).select(F.col("value"), F.input_file_name().alias("_file"),
                                          F.monotonically_increasing_id().alias("_pos"))
     parts = F.split(F.col("value"), "\t", 2)
     tokens = F.filter(F.split(F.coalesce(F.get(parts, 1), F.lit("")), " "), lambda t: t != "")
     return lines.select(F.concat_ws("#", "_file", F.col("_pos").cast("string")).alias("doc_id"),
-                        F.get(parts, 0).alias("key"), tokens.alias("tokens"))
+                        F.get(parts, 0).alias("key"), tokens.alias("tokens"), (F.size(parts) < 2).alias("failed"))
