@@ -98,9 +98,19 @@ def referer_domain(referer: Column) -> Column:
     return F.when(F.length(referer) < 8, referer).otherwise(cut)
 
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_LOCAL_TIME = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
 def local_time(time_local: Column) -> Column:
-    """``dd/MMM/yyyy:HH:mm:ss`` (English months) as a zone-less timestamp; NULL if invalid."""
-    return F.try_to_timestamp(time_local, F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
+    """``dd/MMM/yyyy:HH:mm:ss`` (English months) as a zone-less timestamp; NULL if invalid.
+
+    The text is put in ISO order and cast, so the session's zone and its clock changes play no part.
+    """
+    months = F.create_map(*(F.lit(x) for i, name in enumerate(MONTHS, 1) for x in (name, f"{i:02d}")))
+    part = lambda start, length: F.substring(time_local, start, length)
+    iso = F.concat(part(8, 4), F.lit("-"), months[part(4, 3)], F.lit("-"), part(1, 2), F.lit(" "), part(13, 8))
+    return F.when(time_local.rlike(_LOCAL_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def browser(agent: Column) -> Column:

@@ -7,20 +7,27 @@ the smaller id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.similarity import co_ratings, profile_sizes, symmetric
 
 
-# Scores are compared after rounding to this many decimals, so values that differ only by
-# floating-point summation order count as ties and break by id.
-SCORE_DECIMALS = 9
+# Scores are compared to this many significant digits, so values that differ only by the
+# order in which they were summed count as ties and break by id, however small they are.
+SCORE_DIGITS = 12
+
+
+def comparable(score: str | Column) -> Column:
+    """A score rounded to ``SCORE_DIGITS`` significant digits."""
+    x = (F.col(score) if isinstance(score, str) else score).cast("double")
+    unit = F.pow(F.lit(10.0), SCORE_DIGITS - 1 - F.floor(F.log10(F.abs(x))))
+    return F.when(x == 0, x).otherwise(F.rint(x * unit) / unit)
 
 
 def top_n(df: DataFrame, group: str, item: str, score: str, n: int, rank_col: str = "rank") -> DataFrame:
     """The ``n`` best rows per ``group`` by ``score`` descending, then ``item`` ascending."""
-    w = Window.partitionBy(group).orderBy(F.desc(F.bround(score, SCORE_DECIMALS)), F.asc(item))
+    w = Window.partitionBy(group).orderBy(F.desc(comparable(score)), F.asc(item))
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_keys
+from footfall.operators.skew import heavy_keys, row_counts
 from footfall.session import checkpoint_dir
 
 
@@ -20,6 +20,12 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
+def _with_out(nodes: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Nodes with ``has_out``, whether any edge leaves them, so that rounds need no join to tell."""
+    sources = transitions.select(F.col("src").alias("node")).distinct().withColumn("_out", F.lit(True))
+    return nodes.join(sources, "node", "left").select("node", F.coalesce("_out", F.lit(False)).alias("has_out"))
+
+
 def transition_weights(edges: DataFrame, count_repeats: bool = True) -> DataFrame:
     """(src, dst, weight): each distinct edge once, weighted ``1 / out(src)``.
 
@@ -36,7 +42,8 @@ class _Propagator:
     """Multiplies a rank vector by the transition table, splitting heavy sources."""
 
     def __init__(self, transitions: DataFrame, partitions: int):
-        hot = F.broadcast(hot_keys(transitions, ["src"]).cache())
+        cuts = heavy_keys(row_counts(transitions, ["src"]), F.lit(1), ["src"])
+        hot = F.broadcast(cuts.select("src", F.col("_lcuts").alias("_salts")).cache())
         self.hot = hot
         salts = F.coalesce(F.col("_salts"), F.lit(1))
         # Checkpointed (not cached) so the table keeps its partitioning across rounds and
@@ -76,29 +83,27 @@ def pagerank_fixed(edges: DataFrame, iterations: int = 10, damping: float = 0.85
     nodes = graph_nodes(edges)
     if start is not None:
         nodes = nodes.union(start.select("node")).distinct()
-    nodes = nodes.persist()
-    n = nodes.count()
     trans = transition_weights(edges, count_repeats=True)
-    sources = trans.select(F.col("src").alias("node")).distinct().persist()
+    nodes = _with_out(nodes, trans).persist()
+    n = nodes.count()
     prop = _Propagator(trans, _partitions(spark))
     if start is None:
         ranks = nodes.withColumn("rank", F.lit(float(initial))).checkpoint()
     else:
         given = start.groupBy("node").agg(F.first("rank").alias("_r"))
         ranks = (nodes.join(given, "node", "left")
-                 .select("node", F.coalesce(F.col("_r").cast("double"), F.lit(float(initial))).alias("rank"))
+                 .select("node", "has_out", F.coalesce(F.col("_r").cast("double"), F.lit(float(initial))).alias("rank"))
                  .checkpoint())
     for _ in range(iterations):
         # Rank held by nodes with out-edges, as a scalar subquery over the checkpointed
         # ranks: no driver round trip and no growth of the plan.
-        m = F.coalesce(ranks.join(sources, "node", "left_semi").select(F.sum("rank")).scalar(), F.lit(0.0))
+        m = F.coalesce(ranks.filter("has_out").select(F.sum("rank")).scalar(), F.lit(0.0))
         inflow = prop.step(ranks)
         ranks = (nodes.join(inflow, nodes.node == inflow.dst, "left")
-                 .select("node", ((1 - damping) / n * m + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+                 .select("node", "has_out", ((1 - damping) / n * m + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
                  .checkpoint())
     total = ranks.select(F.sum("rank")).scalar()
     prop.release()
-    sources.unpersist()
     nodes.unpersist()
     norm = F.when(total != 0, F.col("rank") / total)
     return ranks.select("node", norm.cast("double").alias("rank"))
@@ -115,28 +120,28 @@ def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    nodes = graph_nodes(edges).persist()
-    n = nodes.count()
     trans = transition_weights(edges, count_repeats=False)
-    sources = trans.select(F.col("src").alias("node")).distinct().persist()
+    nodes = _with_out(graph_nodes(edges), trans).persist()
+    n = nodes.count()
     prop = _Propagator(trans, _partitions(spark))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for it in range(1, max_iterations + 1):
-        dangling = F.coalesce(ranks.join(sources, "node", "left_anti").select(F.sum("rank")).scalar(), F.lit(0.0))
+        dangling = F.coalesce(ranks.filter(~F.col("has_out")).select(F.sum("rank")).scalar(), F.lit(0.0))
         inflow = prop.step(ranks)
         new = (nodes.join(inflow, nodes.node == inflow.dst, "left")
-               .select("node", ((1 - damping) / n + damping * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / n))
+               .select("node", "has_out", ((1 - damping) / n + damping * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / n))
                        .alias("rank"))
                .checkpoint())
         done = False
         if it % check_every == 0:
-            delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
+            delta = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
             done = delta is not None and delta * n < tol
         ranks = new
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iterations} rounds")
     prop.release()
-    sources.unpersist()
     nodes.unpersist()
-    return ranks
+    return ranks.select("node", "rank")

@@ -69,8 +69,8 @@ def pearson_expr(k: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sx
     return F.when(~flat & (k > 1), cov / F.sqrt(vx * vy))
 
 
-def loglikelihood_expr(k: Column, na: Column, nb: Column, t: Column) -> Column:
-    """``1 - 1/(1 + G2)`` with Dunning's G2 on the 2x2 table (k, na-k, nb-k, T-na-nb+k)."""
+def loglikelihood_ratio(k: Column, na: Column, nb: Column, t: Column) -> Column:
+    """Dunning's G2 on the 2x2 table (k, na-k, nb-k, T-na-nb+k)."""
     k, na, nb, t = (c.cast("double") for c in (k, na, nb, t))
 
     def term(x, row, col):
@@ -78,8 +78,7 @@ def loglikelihood_expr(k: Column, na: Column, nb: Column, t: Column) -> Column:
 
     g2 = 2.0 * (term(k, na, nb) + term(na - k, na, t - nb) + term(nb - k, t - na, nb)
                 + term(t - na - nb + k, t - na, t - nb))
-    g2 = F.greatest(g2, F.lit(0.0))
-    return 1.0 - 1.0 / (1.0 + g2)
+    return F.greatest(g2, F.lit(0.0))
 
 
 def average_ranks(pairs: DataFrame, value: str, out: str) -> DataFrame:
@@ -95,7 +94,11 @@ def average_ranks(pairs: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def similarity(prefs: DataFrame, method: str, axis: str = "item") -> DataFrame:
-    """(a, b, overlap, similarity) for every pair a < b with a shared key and a defined value."""
+    """(a, b, overlap, similarity) for every pair a < b with a shared key and a defined value.
+
+    Log-likelihood similarity ``1 - 1/(1 + g2)`` comes with ``g2``, which still tells strong
+    pairs apart where the similarity is close to one.
+    """
     if method not in METHODS:
         raise ValueError(f"unknown similarity {method!r}; choose one of {METHODS}")
     entity, key = axis_columns(axis)
@@ -123,8 +126,10 @@ def similarity(prefs: DataFrame, method: str, axis: str = "item") -> DataFrame:
         sim = 1.0 / (1.0 + F.col("na") + F.col("nb") - 2 * k)
     else:
         total = prefs.select(F.count_distinct(key)).scalar()
-        sim = loglikelihood_expr(k, F.col("na"), F.col("nb"), total)
-    return (m.select("a", "b", k.alias("overlap"), sim.cast("double").alias("similarity"))
+        m = m.withColumn("g2", loglikelihood_ratio(k, F.col("na"), F.col("nb"), total))
+        sim = 1.0 - 1.0 / (1.0 + F.col("g2"))
+    more = ["g2"] if method == "loglikelihood" else []
+    return (m.select("a", "b", k.alias("overlap"), sim.cast("double").alias("similarity"), *more)
             .filter(F.col("similarity").isNotNull()))
 
 

@@ -94,18 +94,18 @@ def daily_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_ips(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty addresses among valid requests."""
+def approx_unique_ips(requests: DataFrame, sketch_bits: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-empty addresses among valid requests."""
     return (_with_client(valid_requests(requests))
-            .agg(F.approx_count_distinct("remote_addr", rsd).cast("double").alias("estimated_unique_ips")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", sketch_bits)).cast("double").alias("estimated_unique_ips")))
 
 
-def approx_referer_unique_ips(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per referring domain."""
+def approx_referer_unique_ips(requests: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses per referring domain."""
     return (_with_client(valid_requests(requests))
             .select(L.referer_domain(F.col("http_referer")).alias("referer_domain"), "remote_addr")
             .groupBy("referer_domain")
-            .agg(F.approx_count_distinct("remote_addr", rsd).cast("double").alias("estimated_unique_ips")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", sketch_bits)).cast("double").alias("estimated_unique_ips")))
 
 
 def reject_counts(requests: DataFrame) -> DataFrame:

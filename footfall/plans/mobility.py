@@ -29,6 +29,11 @@ def cell_records_ingest(spark: SparkSession, root: str) -> DataFrame:
                                           "reject_reason")
 
 
+def run_cell_records_ingest(spark: SparkSession, root: str, table: str) -> None:
+    """Write both feeds as one typed table, split by feed; fails if ``table`` exists."""
+    cell_records_ingest(spark, root).write.partitionBy("feed").parquet(table)
+
+
 def sighting_rejects(spark: SparkSession, root: str, date: str = DATE, cuts: str = CUTS) -> DataFrame:
     """Lines per outcome of the dwell job's checks for one date and cut list."""
     return D.reject_counts(sightings(spark, root), date, cuts)

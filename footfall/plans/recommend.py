@@ -68,8 +68,8 @@ def users_also_viewed(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_postings_top5(spark: SparkSession, root: str) -> DataFrame:
     """For each posting, the five most similar postings by log-likelihood of their viewers."""
-    sims = S.symmetric(S.similarity(viewed(spark, root), "loglikelihood", "item").select("a", "b", "similarity"))
-    ranked = N.top_n(sims, "a", "b", "similarity", 5)
+    sims = S.symmetric(S.similarity(viewed(spark, root), "loglikelihood", "item").select("a", "b", "similarity", "g2"))
+    ranked = N.top_n(sims, "a", "b", "g2", 5)
     return ranked.select(F.col("a").alias("item_id"), F.col("rank").cast("int").alias("rank"),
                          F.col("b").alias("other_item_id"), "similarity")
 
@@ -95,7 +95,7 @@ def postings_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
 # --- similarities ---------------------------------------------------------------------------
 
 def _sims(spark, root, method, axis):
-    return S.named(S.similarity(rated(spark, root), method, axis), axis)
+    return S.named(S.similarity(rated(spark, root), method, axis).select("a", "b", "overlap", "similarity"), axis)
 
 
 def item_similarity_pearson(spark: SparkSession, root: str) -> DataFrame:
@@ -212,6 +212,15 @@ def job_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return _job_lists(viewed(spark, root), None)
 
 
+def run_job_recommendations(spark: SparkSession, root: str, out: str, cutoff: str | None = None) -> None:
+    """Write one list of postings per viewer and model, empty where a model has nothing to offer.
+
+    With ``cutoff``, postings that expired before that date are left out.  Replaces earlier output.
+    """
+    recs = job_recommendations(spark, root) if cutoff is None else fresh_job_recommendations(spark, root, cutoff)
+    R.recommendation_lists(recs, viewed(spark, root)).write.mode("overwrite").parquet(out)
+
+
 def fresh_job_recommendations(spark: SparkSession, root: str, cutoff: str = EXPIRY_CUTOFF) -> DataFrame:
     """The job recommendations with expired postings removed before the top three are taken."""
     blocked = C.expired_items(read_table(spark, root, "postings"), cutoff)
@@ -289,12 +298,12 @@ _SIMILARITY_SELECT = {
     "tanimoto": "select a, b, k, k / (na + nb - k) from sized",
     "cityblock": "select a, b, k, 1.0 / (1.0 + na + nb - 2 * k) from sized",
     "loglikelihood": r"""
-      select a, b, k, 1.0 - 1.0 / (1.0 + greatest(0.0, 2.0 * (
+      select a, b, k, 1.0 - 1.0 / (1.0 + g2) from (select a, b, k, greatest(0.0, 2.0 * (
         (case when k > 0 then k * ln(k * t / (na * nb)) else 0 end)
       + (case when na - k > 0 then (na - k) * ln((na - k) * t / (na * (t - nb))) else 0 end)
       + (case when nb - k > 0 then (nb - k) * ln((nb - k) * t / ((t - na) * nb)) else 0 end)
-      + (case when t - na - nb + k > 0 then (t - na - nb + k) * ln((t - na - nb + k) * t / ((t - na) * (t - nb))) else 0 end))))
-      from (select a, b, k::double as k, na::double as na, nb::double as nb, t::double as t from sized)""",
+      + (case when t - na - nb + k > 0 then (t - na - nb + k) * ln((t - na - nb + k) * t / ((t - na) * (t - nb))) else 0 end))) as g2
+      from (select a, b, k::double as k, na::double as na, nb::double as nb, t::double as t from sized))""",
 }
 
 
@@ -356,7 +365,7 @@ _CITYBLOCK_NEIGHBOURS_SQL = CLEAN_RATINGS_SQL + r"""
 , ov as (select l.user_id as u, r.user_id as v, count(*) as k from b l join b r on l.item_id = r.item_id group by 1, 2)
 , allp as (select x.user_id as u, y.user_id as v, 1.0 / (1.0 + x.n + y.n - 2 * coalesce(ov.k, 0)) as s
            from sz x join sz y on x.user_id <> y.user_id left join ov on ov.u = x.user_id and ov.v = y.user_id)
-, nb as (select u, v, s, row_number() over (partition by u order by round(s, 9) desc, v) as rank from allp)
+, nb as (select u, v, s, row_number() over (partition by u order by printf('%.11e', s)::double desc, v) as rank from allp)
 """
 
 NEAREST_NEIGHBOURS_SQL = _CITYBLOCK_NEIGHBOURS_SQL + (
@@ -370,8 +379,8 @@ group by 1, 2
 
 _ITEM_LOGLIKELIHOOD_SQL = _PAIRS_SQL.format(entity="item_id", key="user_id").replace("from p l join p r", "from b l join b r").replace(
     "from p group by 1\n), stats", "from b group by 1\n), stats").replace("count(distinct user_id) as t from p", "count(distinct user_id) as t from b") + r"""
-, ll as (""" + _SIMILARITY_SELECT["loglikelihood"].replace(" from ", " as s from ", 1) + r""")
-, llb as (select a, b, s from ll union all select b, a, s from ll)
+, ll as (""" + _SIMILARITY_SELECT["loglikelihood"].replace(" from ", " as s, g2 from ", 1) + r""")
+, llb as (select a, b, s, g2 from ll union all select b, a, s, g2 from ll)
 """
 
 ITEM_BOOLEAN_SCORES_SQL = _ITEM_LOGLIKELIHOOD_SQL + r"""
@@ -383,7 +392,7 @@ group by 1, 2
 SIMILAR_POSTINGS_SQL = _ITEM_LOGLIKELIHOOD_SQL + r"""
 select item_id, rank, other_item_id, similarity from (
   select a as item_id, b as other_item_id, s as similarity,
-         row_number() over (partition by a order by round(s, 9) desc, b) as rank from llb) where rank <= 5
+         row_number() over (partition by a order by printf('%.11e', g2)::double desc, b) as rank from llb) where rank <= 5
 """
 
 def _job_lists_sql(blocked: bool) -> str:
@@ -400,7 +409,7 @@ def _job_lists_sql(blocked: bool) -> str:
 , allsc as (select user_id, 'userCityBlock' as model, item_id, score from us
             union all select user_id, 'itemLoglikelihood', item_id, score from isc)
 select user_id, model, rank, item_id, score from (
-  select *, row_number() over (partition by user_id, model order by round(score, 9) desc, item_id) as rank
+  select *, row_number() over (partition by user_id, model order by printf('%.11e', score)::double desc, item_id) as rank
   from allsc where true """ + block + r""") where rank <= 3
 """)
 
@@ -411,7 +420,7 @@ FRESH_JOB_RECOMMENDATIONS_SQL = _job_lists_sql(True)
 _EUCLIDEAN_USER_NEIGHBOURS_SQL = _PAIRS_SQL.format(entity="user_id", key="item_id") + r"""
 , e as (select a, b, 1.0 / (1.0 + sqrt(sdd / k)) as s from stats)
 , eb as (select a as u, b as v, s from e union all select b, a, s from e)
-, nb as (select u, v, s, row_number() over (partition by u order by round(s, 9) desc, v) as rank from eb)
+, nb as (select u, v, s, row_number() over (partition by u order by printf('%.11e', s)::double desc, v) as rank from eb)
 , rng as (select min(rating) as lo, max(rating) as hi from p)
 """
 

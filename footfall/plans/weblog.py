@@ -262,15 +262,10 @@ from job_views where item_id is not null group by item_id
 
 
 def run_access_log_ingest(spark: SparkSession, root: str, table: str) -> None:
-    """Append the lines of log files not yet in the typed table at ``table``.
+    """Append the log lines that the typed table at ``table`` lacks.
 
-    Files already ingested are skipped whole; within new files each (file_path,
-    byte_offset) is written once, so a rerun after a stop adds no line twice.
+    Each (file_path, byte_offset) is written once, also after a run that stopped midway: what
+    it had published stays, and the rest of its files follows.
     """
-    from footfall.streaming.common import _is_dir
     from footfall.streaming.weblog import append_new_lines
-    lines = read_table(spark, root, "access_log").select("file_path", "byte_offset", "line")
-    if _is_dir(spark, table):
-        done = spark.read.parquet(table).select("file_path").distinct()
-        lines = lines.join(done, "file_path", "left_anti")
-    append_new_lines(lines, table)
+    append_new_lines(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line"), table)

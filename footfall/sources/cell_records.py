@@ -36,7 +36,7 @@ def tab_fields(line: Column) -> Column:
 def parse_sighting_time(text: Column) -> Column:
     """The time when it is exactly ``yyyy-MM-dd H:mm:ss`` with a real date and hour 0-23."""
     return F.when(text.rlike(_TIME_SHAPE),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd H:mm:ss")).cast("timestamp_ntz"))
+                  text.try_cast("timestamp_ntz"))
 
 
 def parse_cell_records(records: DataFrame) -> DataFrame:

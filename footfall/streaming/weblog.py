@@ -14,12 +14,21 @@ from footfall.streaming.common import _is_dir, latest_versions, run_available, t
 INGEST_COLUMNS = ("file_path", "byte_offset", "remote_addr", "remote_user", "time_local", "request", "status",
                   "body_bytes_sent", "http_referer", "http_user_agent", "reject_reason")
 
+# Stated so that days are never taken for numbers: a file without a date has the day ``unknown``.
+INGEST_SCHEMA = ", ".join(f"{c} {({'byte_offset': 'bigint', 'status': 'int', 'body_bytes_sent': 'bigint'}).get(c, 'string')}"
+                          for c in (*INGEST_COLUMNS, "log_day"))
+
 
 def log_day(file_path):
     """The ``yyyyMMdd`` suffix of a log file name, the ingest table's partition."""
     return F.coalesce(F.nullif(F.regexp_extract(file_path, r"(\d{8})$", 1), F.lit("")), F.lit("unknown"))
 
 
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The typed request table, also while it is empty or holds nothing but a stopped write."""
+    return spark.read.schema(INGEST_SCHEMA).parquet(table)
+
+
 def append_new_lines(batch: DataFrame, table: str) -> None:
     """Parse a batch of raw lines and append those whose (file_path, byte_offset) the
     table lacks.  Only the table's partitions for the batch's days are read, so the check
@@ -29,7 +38,7 @@ def append_new_lines(batch: DataFrame, table: str) -> None:
               .select(*INGEST_COLUMNS).withColumn("log_day", log_day(F.col("file_path"))))
     if _is_dir(spark, table):
         days = [r[0] for r in parsed.select("log_day").distinct().collect()]
-        existing = (spark.read.parquet(table).filter(F.col("log_day").isin(days))
+        existing = (read_ingested(spark, table).filter(F.col("log_day").isin(days))
                     .select("log_day", "file_path", "byte_offset"))
         parsed = parsed.join(existing, ["log_day", "file_path", "byte_offset"], "left_anti")
     parsed.write.mode("append").partitionBy("log_day").parquet(table)
@@ -61,7 +70,7 @@ def hourly_views_stream(lines: DataFrame, out: str, checkpoint: str):
 def streaming_log_ingest_table(spark: SparkSession, root: str, work: str) -> DataFrame:
     table = os.path.join(work, "requests")
     ingest_log_stream(table_stream(spark, root, "access_log"), table, os.path.join(work, "progress"))
-    return spark.read.parquet(table).select(*[c for c in INGEST_COLUMNS if c != "remote_user"])
+    return read_ingested(spark, table).select(*[c for c in INGEST_COLUMNS if c != "remote_user"])
 
 
 def streaming_page_views_table(spark: SparkSession, root: str, work: str) -> DataFrame:

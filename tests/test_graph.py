@@ -6,7 +6,7 @@ from footfall.operators import pagerank as PR
 from footfall.plans import graph as G
 from tests.oracle import assert_same
 
-PAGES = [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 2)]
+PAGES = [(1, 2), (2, 3), (3, 1), (3, 2), (4, 1), (4, 5), (5, 3), (5, 4), (5, 1)]
 
 
 def _edges(spark, pairs):
@@ -51,10 +51,26 @@ def dense_converged(pairs, d=0.85):
     return {node: vec[idx[node]] for node in nodes}
 
 
-def test_four_page_graph_ten_rounds(spark):
+def test_small_graph_ten_rounds(spark):
     got = {r.node: r.rank for r in PR.pagerank_fixed(_edges(spark, PAGES)).collect()}
-    want = {1: 0.037500, 2: 0.373893, 3: 0.206376, 4: 0.382231}
-    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+    want = dense_fixed(PAGES)
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_unsettled_ranks_are_an_error(spark):
+    with pytest.raises(RuntimeError):
+        PR.pagerank_converged(_edges(spark, PAGES), max_iterations=1)
+
+
+def test_site_links_by_hand(spark, tmp_path):
+    """Made-up log lines: a visitor goes from /a to /b and /c, and from /b to /a."""
+    line = '192.0.2.{} - - [17/Mar/2014:05:41:09 +0800] "GET {} HTTP/1.1" 200 10 "http://www.site.test{}" "Mozilla/5.0 Firefox/9.0"'
+    visits = [("/b", "/a"), ("/c", "/a"), ("/a", "/b"), ("/b?q=1", "/a")]
+    rows = [("/logs/www/access.log.20140317", i, line.format(i, *v)) for i, v in enumerate(visits)]
+    spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string").write.parquet(str(tmp_path / "access_log.parquet"))
+    got = {r[0]: r[1] for r in G.site_link_pagerank(spark, str(tmp_path), "www.site.test").collect()}
+    want = dense_converged([("/a", "/b"), ("/a", "/c"), ("/b", "/a")])
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-4 for k in want)
 
 
 def test_leaky_graph_goes_to_null(spark):
@@ -86,12 +102,12 @@ def test_converged_pagerank_matches_eigenvector(spark, sf001):
     assert all(abs(got[k] - want[k]) <= 1e-4 * want[k] for k in want)
 
 
-def test_small_matrix_product(spark):
-    a = [(1, 1, 1), (1, 4, 3), (2, 1, 2), (2, 2, 5), (2, 4, 4), (3, 4, 1), (4, 1, 4), (4, 2, 7), (4, 3, 1), (4, 4, 2)]
-    b = [(1, 1, 5), (2, 2, 2), (4, 1, 3), (4, 2, 1)]
-    df = lambda rows: spark.createDataFrame(rows, "i bigint, j bigint, value bigint")
+def test_matrix_product_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(-3, 4, (6, 5)), rng.integers(-3, 4, (5, 7))
+    df = lambda m: spark.createDataFrame([(i, j, int(v)) for (i, j), v in np.ndenumerate(m) if v], "i bigint, j bigint, value bigint")
     got = {(r.i, r.j): r.value for r in M.matrix_multiply(df(a), df(b)).collect()}
-    assert got == {(1, 1): 14, (1, 2): 3, (2, 1): 22, (2, 2): 14, (3, 1): 3, (3, 2): 1, (4, 1): 26, (4, 2): 16}
+    assert got == {k: v for k, v in np.ndenumerate(a @ b) if v}
 
 
 def test_matrix_duplicates_and_zeros(spark):

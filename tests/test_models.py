@@ -5,40 +5,78 @@ from footfall.operators import clusters as CL
 from footfall.operators import evaluate as E
 from footfall.operators import factorize as FZ
 from footfall.operators import knn as K
+from footfall.operators import neighbours as N
+from footfall.operators import recommend as R
 from footfall.operators import similarity as S
 from footfall.plans import evaluation as EV
 from footfall.plans.recommend import rated
 
-RATINGS = [(1, 101, 5.0), (1, 102, 3.0), (1, 103, 2.5), (2, 101, 2.0), (2, 102, 2.5), (2, 103, 5.0), (2, 104, 2.0),
-           (3, 101, 2.0), (3, 104, 4.0), (3, 105, 4.5), (3, 107, 5.0), (4, 101, 5.0), (4, 103, 3.0), (4, 104, 4.5),
-           (4, 106, 4.0), (5, 101, 4.0), (5, 102, 3.0), (5, 103, 2.0), (5, 104, 4.0), (5, 105, 3.5), (5, 106, 4.0)]
+RATINGS = [(1, 11, 4.0), (1, 12, 1.5), (1, 14, 3.0), (2, 11, 3.5), (2, 12, 2.0), (2, 13, 4.5), (3, 12, 5.0), (3, 13, 1.0),
+           (3, 14, 2.0), (3, 15, 3.5), (4, 11, 1.0), (4, 14, 4.5), (4, 15, 2.5), (5, 13, 3.0), (5, 15, 5.0), (5, 16, 2.0),
+           (6, 11, 2.5), (6, 12, 4.0), (6, 14, 1.0), (6, 16, 4.5)]
 
 
 def prefs(spark):
     return spark.createDataFrame(RATINGS, "user_id bigint, item_id bigint, rating double")
 
 
-def test_sample_ratings_similarities(spark):
-    p = prefs(spark)
-    want = {"pearson": {2: -0.764265, 4: 1.0, 5: 0.944911}, "euclidean": {2: 0.305527, 3: 0.25, 4: 0.738796, 5: 0.607719},
-            "cosine": {2: 0.796450, 3: 1.0, 4: 0.997054, 5: 0.995169},
-            "tanimoto": {2: 0.75, 3: 0.166667, 4: 0.4, 5: 0.5}, "cityblock": {2: 0.5, 3: 0.166667, 4: 0.25, 5: 0.25}}
-    for method, expect in want.items():
-        got = {r.b: r.similarity for r in S.similarity(p, method, "user").filter("a = 1").collect()}
-        assert set(got) == set(expect), method
-        assert all(abs(got[k] - v) < 1e-6 for k, v in expect.items()), method
-
-
-def test_sample_ratings_slope_one_and_user_based(spark):
-    from footfall.operators import neighbours as N
-    from footfall.operators import recommend as R
-    p = prefs(spark)
-    got = {r.item_id: r.score for r in R.slope_one_scores(p).filter("user_id = 1").collect()}
-    assert {k: round(v, 6) for k, v in got.items()} == {104: 4.0, 105: 4.875, 106: 4.2, 107: 8.0}
-    neigh = N.nearest_neighbours(S.similarity(p, "euclidean", "user"), 2)
-    got = {(r.user_id, r.item_id): round(r.score, 6) for r in R.user_based_scores(p, neigh).collect()}
-    assert got == {(1, 104): 4.274336, (1, 106): 4.0, (2, 105): 4.060322, (3, 102): 2.756547,
-                   (3, 103): 3.460718, (4, 102): 3.0}
+def by_user():
+    out = {}
+    for u, i, r in RATINGS:
+        out.setdefault(u, {})[i] = r
+    return out
+
+
+def plain_similarity(method, a, b):
+    both = sorted(a.keys() & b.keys())
+    x, y = (np.array([p[i] for i in both]) for p in (a, b))
+    if method == "pearson":
+        return np.corrcoef(x, y)[0, 1] if len(both) > 1 and x.std() and y.std() else None
+    return {"euclidean": 1 / (1 + np.sqrt(((x - y) ** 2).mean())), "cosine": x @ y / np.sqrt((x @ x) * (y @ y)),
+            "tanimoto": len(both) / len(a.keys() | b.keys()), "cityblock": 1 / (1 + len(a.keys() ^ b.keys()))}[method]
+
+
+def test_similarities_match_plain_formulas(spark):
+    users = by_user()
+    for method in ("pearson", "euclidean", "cosine", "tanimoto", "cityblock"):
+        want = {(a, b): plain_similarity(method, users[a], users[b]) for a in users for b in users if a < b and users[a].keys() & users[b].keys()}
+        got = {(r.a, r.b): r.similarity for r in S.similarity(prefs(spark), method, "user").collect()}
+        assert set(got) == {k for k, v in want.items() if v is not None}, method
+        assert all(abs(v - want[k]) < 1e-9 for k, v in got.items()), method
+
+
+def test_slope_one_and_user_based_match_plain_formulas(spark):
+    p, users = prefs(spark), by_user()
+    items = {i for _, i, _ in RATINGS}
+    want = {}
+    for u, own in users.items():
+        for j in items - own.keys():
+            terms = [(own[i], [q[j] - q[i] for q in users.values() if i in q and j in q]) for i in own]
+            if n := sum(len(d) for _, d in terms):
+                want[u, j] = sum(len(d) * r + sum(d) for r, d in terms) / n
+    got = {(r.user_id, r.item_id): r.score for r in R.slope_one_scores(p).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    few = spark.createDataFrame([k for i, k in enumerate(sorted(want)) if i % 3 == 0], "user_id bigint, item_id bigint")
+    assert {(r.user_id, r.item_id): r.score for r in R.slope_one_scores(p, few).collect()} == {k: got[k] for i, k in enumerate(sorted(want)) if i % 3 == 0}
+
+    want = {}
+    for u, own in users.items():
+        near = sorted(((-plain_similarity("euclidean", own, q), v) for v, q in users.items() if v != u and own.keys() & q.keys()))[:2]
+        for j in items - own.keys():
+            rated_by = [(-s, users[v][j]) for s, v in near if j in users[v]]
+            if len(rated_by) == 2:
+                want[u, j] = sum(s * r for s, r in rated_by) / sum(s for s, _ in rated_by)
+    near = N.nearest_neighbours(S.similarity(p, "euclidean", "user"), 2)
+    got = {(r.user_id, r.item_id): r.score for r in R.user_based_scores(p, near).collect()}
+    assert want and got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    targets = p.select("user_id").distinct().join(p.select("item_id").distinct())
+    assert {(r.user_id, r.item_id) for r in R.user_based_scores(p, near, targets=targets).collect()} == set(want)
+
+
+def test_ranking_tells_close_scores_apart(spark):
+    rows = [(1, 7, 1 / 40002), (1, 9, 1 / 40001), (1, 8, 1 / 40001 * (1 + 1e-15)), (1, 5, 0.0), (1, 6, -2.0)]
+    got = N.top_n(spark.createDataFrame(rows, "u bigint, i bigint, s double"), "u", "i", "s", 4).orderBy("rank").collect()
+    assert [r.i for r in got] == [8, 9, 7, 5]
 
 
 def test_holdout_split_repeatable(spark, sf001):
@@ -58,7 +96,7 @@ def test_holdout_share_large_input(spark):
 def test_error_metrics_by_hand(spark):
     p = prefs(spark)
 
-    def constant(train, targets):
+    def constant(train, targets, n=10):
         return targets.withColumn("score", F.lit(3.0))
     split = E.holdout_split(p).filter(~F.col("in_train")).collect()
     want = np.mean([abs(r.rating - 3.0) for r in split])
@@ -66,10 +104,36 @@ def test_error_metrics_by_hand(spark):
     assert abs(got.mae - want) < 1e-12 and got.scored == got.held_out == len(split)
 
 
-def test_knn_solver_nonnegative():
+def test_knn_solver_reaches_the_optimum():
     a = np.array([[2.0, 0.5], [0.5, 1.0]])
-    w = K.solve_nonnegative(a, np.array([1.0, -1.0]), ridge=0.0, steps=5000)
-    assert w[1] == 0.0 and abs(w[0] - 0.5) < 1e-6
+    w = K.solve_nonnegative(a, np.array([1.0, -1.0]), ridge=0.0)
+    assert w[1] == 0.0 and abs(w[0] - 0.5) < 1e-9
+    rng = np.random.default_rng(5)
+    x = rng.integers(1, 6, (300, 12, 10)).astype(float)
+    a, b = np.einsum("nui,nuj->nij", x, x) / 12, rng.random((300, 10)) * 12
+    w = K.solve_nonnegative(a, b)
+    slope = np.einsum("nij,nj->ni", a + K.RIDGE * np.eye(10), w) - b
+    assert (w >= 0).all() and np.abs(np.where(w > 0, slope, np.minimum(slope, 0))).max() < 1e-6
+
+
+def test_knn_scores_end_to_end(spark):
+    p, users = prefs(spark), by_user()
+    sims = {(r.a, r.b): r.similarity for r in S.similarity(p, "euclidean", "item").collect()}
+    sims |= {(b, a): s for (a, b), s in sims.items()}
+
+    def moment(i, j):
+        both = [q[i] * q[j] for q in users.values() if i in q and j in q]
+        return np.mean(both) if both else 0.0
+
+    want = {}
+    for u, own in users.items():
+        for j in {i for _, i, _ in RATINGS} - own.keys():
+            near = [i for _, i in sorted((-sims[i, j], i) for i in own if (i, j) in sims)[:2]]
+            if near:
+                w = K.solve_nonnegative(np.array([[moment(i, m) for m in near] for i in near]), np.array([moment(i, j) for i in near]))
+                want[u, j] = sum(x * own[i] for x, i in zip(w, near))
+    got = {(r.user_id, r.item_id): r.score for r in K.knn_scores(p, S.similarity(p, "euclidean", "item"), 2).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
 def test_dense_index_is_a_bijection(spark):
@@ -78,26 +142,57 @@ def test_dense_index_is_a_bijection(spark):
     assert sorted(r.idx for r in idx) == list(range(5000))
 
 
-def test_agglomerate_matches_one_merge_at_a_time(spark):
-    p = prefs(spark)
-    sims = S.similarity(p, "euclidean", "user")
+def plain_clusters(pairs, users, count, linkage):
+    """Merge the best pair of clusters at a time."""
+    pairs = pairs | {(b, a): s for (a, b), s in pairs.items()}
+    found = {u: {u} for u in users}
+    while len(found) > count:
+        close = []
+        for x in found:
+            for y in found:
+                if x < y and (defined := [pairs[u, v] for u in found[x] for v in found[y] if (u, v) in pairs]):
+                    close.append((-(min if linkage == "complete" else max)(defined), x, y))
+        if not close:
+            break
+        _, x, y = min(close)
+        found[x] |= found.pop(y)
+    return sorted(map(sorted, found.values()))
+
+
+def clustered(spark, pairs, users, count, linkage="complete"):
+    sims = spark.createDataFrame([(*k, s) for k, s in pairs.items()], "a bigint, b bigint, similarity double")
     got = {}
-    for r in CL.agglomerate(sims, p.select("user_id"), 2, "complete").collect():
-        got.setdefault(r.cluster, set()).add(r.user_id)
-    pairs = {(r.a, r.b): r.similarity for r in sims.collect()}
-    pairs.update({(b, a): s for (a, b), s in list(pairs.items())})
-    cl = {u: {u} for u in range(1, 6)}
-    while len(cl) > 2:
-        cands = []
-        for x in cl:
-            for y in cl:
-                if x < y:
-                    vals = [pairs[(u, v)] for u in cl[x] for v in cl[y] if (u, v) in pairs]
-                    if vals:
-                        cands.append((-min(vals), x, y))
-        _, x, y = min(cands)
-        cl[x] |= cl.pop(y)
-    assert sorted(map(sorted, got.values())) == sorted(map(sorted, cl.values()))
+    for r in CL.agglomerate(sims, spark.createDataFrame([(u,) for u in users], "user_id bigint"), count, linkage).collect():
+        got.setdefault(r.cluster, []).append(r.user_id)
+    assert all(name == min(members) for name, members in got.items())
+    return sorted(map(sorted, got.values()))
+
+
+def test_weak_pairs_do_not_merge_early(spark):
+    pairs = {(1, 2): 0.9, (2, 3): 0.85, (1, 3): 0.8, (4, 5): 0.5}
+    assert clustered(spark, pairs, range(1, 6), 3) == [[1, 2, 3], [4], [5]]
+
+
+def test_clusters_match_one_merge_at_a_time(spark):
+    rng = np.random.default_rng(4)
+    pairs = {(a, b): float(rng.random()) for a in range(10) for b in range(a + 1, 10) if rng.random() < 0.7}
+    for count, linkage in ((3, "complete"), (4, "single")):
+        assert clustered(spark, pairs, range(10), count, linkage) == plain_clusters(pairs, range(10), count, linkage)
+
+
+def test_linkage_between_clusters(spark):
+    sims = spark.createDataFrame([(1, 3, 0.2), (1, 4, 0.6), (2, 3, 0.4), (1, 2, 0.9), (4, 5, 0.1)], "a bigint, b bigint, similarity double")
+    members = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)], "user_id bigint, cluster bigint")
+    got = sorted(map(tuple, CL.cluster_linkage(sims, members).collect()))
+    assert got == [(1, 3, 0.6, 0.2, 3), (3, 5, 0.1, 0.1, 1)]
+
+
+def test_precision_and_recall_by_hand(spark):
+    """Two users can be evaluated; one gets one of two recommendations right, the other none."""
+    rows = [(1, i, 1.0) for i in range(4)] + [(2, i, 1.0) for i in range(4)] + [(3, 0, 1.0)]
+    recommended = spark.createDataFrame([(1, 0, 0.9), (1, 8, 0.8), (2, 8, 0.9), (2, 9, 0.8)], "user_id bigint, item_id bigint, score double")
+    got = E.precision_recall_at_n(lambda train, targets, n: recommended, spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"), 2).first()
+    assert tuple(got) == (0.25, 0.25, 2)
 
 
 def test_als_tiers_match_scoring_every_pair(spark, sf001):
@@ -118,13 +213,13 @@ def test_als_tiers_match_scoring_every_pair(spark, sf001):
 
 def test_cluster_offers_cover_best_unrated(spark):
     p = prefs(spark)
-    members = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 1), (5, 3)], "user_id bigint, cluster bigint")
+    cluster = {1: 1, 2: 1, 3: 3, 4: 1, 5: 3, 6: 3}
+    members = spark.createDataFrame(list(cluster.items()), "user_id bigint, cluster bigint")
     got = {(r.user_id, r.item_id): r.score for r in CL.cluster_scores(p, members, n=10).collect()}
     rated_pairs = {(u, i) for u, i, _ in RATINGS}
     by_cluster = {}
     for u, i, r in RATINGS:
-        c = {1: 1, 2: 1, 3: 3, 4: 1, 5: 3}[u]
-        by_cluster.setdefault((c, i), []).append(r)
-    want = {(u, i): sum(v) / len(v) for u in range(1, 6) for (c, i), v in by_cluster.items()
-            if c == {1: 1, 2: 1, 3: 3, 4: 1, 5: 3}[u] and (u, i) not in rated_pairs}
+        by_cluster.setdefault((cluster[u], i), []).append(r)
+    want = {(u, i): sum(v) / len(v) for u in cluster for (c, i), v in by_cluster.items()
+            if c == cluster[u] and (u, i) not in rated_pairs}
     assert got == want

@@ -12,18 +12,27 @@ def test_salted_join_equals_plain_join(spark):
                                     F.col("id").alias("x"))
     right = spark.range(900).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("k"),
                                     F.col("id").alias("y"))
-    hot = skew.hot_keys(left, ["k"], min_rows=100)
-    assert [r.k for r in hot.collect()] == [0]
-    salted = skew.salted_join(left, right, ["k"], spread=["x"], min_rows=100)
-    plain = left.join(right, "k")
-    assert sorted(salted.select("k", "x", "y").collect()) == sorted(plain.select("k", "x", "y").collect())
+    heavy = skew.heavy_keys(skew.row_counts(left, ["k"]), skew.row_counts(right, ["k"]), ["k"], 10_000)
+    assert [r.k for r in heavy.collect()] == [0]
+    plain = sorted(left.join(right, "k").select("k", "x", "y").collect())
+    for more in ({}, {"right_rows": F.lit(900)}):
+        salted = skew.salted_join(left, right, ["k"], spread=["x"], tile_pairs=10_000, **more)
+        assert sorted(salted.select("k", "x", "y").collect()) == plain
+
+
+def test_a_key_heavy_on_both_sides_is_spread(spark):
+    one_key = spark.range(50_000).select(F.lit(7).alias("k"), F.col("id").alias("x"))
+    cuts = skew.heavy_keys(skew.row_counts(one_key, ["k"]), skew.row_counts(one_key, ["k"]), ["k"]).first()
+    assert cuts._lcuts * cuts._rcuts >= 50_000**2 / skew.TILE_PAIRS
+    for rows, other in ((3_000_000, 10), (10, 3_000_000)):  # only the long side is cut
+        lone = skew.heavy_keys(*(spark.createDataFrame([(1, n)], "k int, rows bigint") for n in (rows, other)), ["k"]).first()
+        assert min(lone._lcuts, lone._rcuts) == 1 and max(lone._lcuts, lone._rcuts) == 8
 
 
 def test_cooccurrence_with_a_hot_user(spark, monkeypatch):
     rows = [(1, i, 1.0) for i in range(60)] + [(2, 1, 1.0), (2, 2, 1.0), (3, 2, 1.0)]
     prefs = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
-    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 10)
-    assert [r.user_id for r in skew.hot_keys(prefs, ["user_id"]).collect()] == [1]
+    monkeypatch.setattr(skew, "TILE_PAIRS", 100)
     got = {(r.item_i, r.item_j): r.n for r in item_cooccurrence(prefs).collect()}
     want = {}
     by_user = {}

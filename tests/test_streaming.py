@@ -52,6 +52,26 @@ def test_ingest_and_page_views_survive_restart(spark, sf0001):
     assert rows(latest_versions(spark, f"{work}/views", ["page"])) == rows(page_views(parse_access_log(everything)))
 
 
+def test_ingest_restarts_from_any_state(spark, tmp_path):
+    """Made-up log lines; each state is one that a stopped run can leave."""
+    line = '192.0.2.1 - - [17/Mar/2014:05:41:09 +0800] "GET /a HTTP/1.1" 200 10 "-" "Mozilla/5.0 Firefox/9.0"'
+    schema = "file_path string, byte_offset bigint, line string"
+    dated = spark.createDataFrame([("/logs/t/access.log.20140317", i, line) for i in range(100)], schema)
+    undated = spark.createDataFrame([("/logs/t/access.log", i, line) for i in range(3)], schema)
+    root, table = str(tmp_path / "in"), str(tmp_path / "table")
+    dated.write.parquet(f"{root}/access_log.parquet")
+    SW.append_new_lines(dated.limit(0), table)  # an empty first batch
+    assert SW.read_ingested(spark, table).count() == 0
+    os.makedirs(f"{table}/_temporary/0")  # a write that stopped before it published anything
+    SW.append_new_lines(dated.filter("byte_offset < 50"), table)  # half of a file
+    for _ in range(2):
+        W.run_access_log_ingest(spark, root, table)
+        assert SW.read_ingested(spark, table).count() == 100
+    SW.append_new_lines(undated, table)
+    SW.append_new_lines(undated, table)
+    assert {(r.log_day, r["count"]) for r in SW.read_ingested(spark, table).groupBy("log_day").count().collect()} == {("20140317", 100), ("unknown", 3)}
+
+
 def test_dwell_revises_stays_for_late_records(spark):
     root = tempfile.mkdtemp(prefix="dwell-test-")
     src = os.path.join(root, "cell_records")

@@ -7,12 +7,12 @@ from footfall.functions import logline as L
 from footfall.operators import weblog as W
 from footfall.sources.access_log import parse_access_log
 
-BASE = ('192.0.2.1 - - [04/Jan/2012:00:00:02 +0800] "GET /a?x=1 HTTP/1.1" 200 100 '
+BASE = ('192.0.2.1 - - [17/Mar/2014:05:41:09 +0800] "GET /a?x=1 HTTP/1.1" 200 100 '
         '"http://example.com/p" "Mozilla/5.0 Firefox/9.0"')
 
 
 def parsed(spark, lines):
-    df = spark.createDataFrame([(f"/logs/t/access.log.20120104", i, x) for i, x in enumerate(lines)],
+    df = spark.createDataFrame([(f"/logs/t/access.log.20140317", i, x) for i, x in enumerate(lines)],
                                "file_path string, byte_offset bigint, line string")
     return parse_access_log(df)
 
@@ -26,7 +26,7 @@ def test_base_line(spark):
         "reject_reason", L.page(F.col("request")).alias("page"), L.referer_domain(F.col("http_referer")).alias("dom"),
         F.date_format(L.local_time(F.col("time_local")), "yyyyMMddHH").alias("hour"),
         L.browser(F.col("http_user_agent")).alias("browser"), "body_bytes_sent", "http_user_agent").first()
-    assert r.reject_reason is None and r.page == "/a" and r.dom == "example.com" and r.hour == "2012010400"
+    assert r.reject_reason is None and r.page == "/a" and r.dom == "example.com" and r.hour == "2014031705"
     assert r.browser == "FireFox" and r.body_bytes_sent == 100
     assert r.http_user_agent == '"Mozilla/5.0 Firefox/9.0" '
 
