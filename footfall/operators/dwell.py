@@ -109,6 +109,6 @@ def anchor_cells(dwell: DataFrame) -> DataFrame:
 
 
 def cell_occupancy(dwell: DataFrame) -> DataFrame:
-    """Distinct subscribers and total minutes per (cell, slot)."""
+    """Subscribers and total minutes per (cell, slot); ``dwell`` has one row per subscriber, cell and slot."""
     return dwell.groupBy("cell", "slot").agg(
-        F.count_distinct("imsi").alias("subscribers"), F.sum("minutes").alias("minutes"))
+        F.count("imsi").alias("subscribers"), F.sum("minutes").alias("minutes"))

@@ -90,8 +90,8 @@ def approx_referrer_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def access_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines per outcome (SHORT, STATUS, CRAWLER, VALID)."""
-    lines = distinct_lines(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line"))
-    return W.reject_counts(parse_access_log(lines))
+    outcome = F.coalesce("reject_reason", F.lit("VALID")).alias("reject_reason")
+    return W.reject_counts(requests(spark, root).select("file_path", "byte_offset", outcome).distinct())
 
 
 def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +102,8 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def device_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each valid request line (once per file_path, byte_offset) with its 42 device flags."""
-    lines = distinct_lines(read_table(spark, root, "access_log").select("file_path", "byte_offset", "line"))
-    valid = valid_requests(parse_access_log(lines)).select("file_path", "byte_offset", "http_user_agent")
-    return W.enrich_devices(valid)
+    valid = valid_requests(requests(spark, root)).select("file_path", "byte_offset", "http_user_agent")
+    return W.enrich_devices(valid.distinct())
 
 
 def device_tier_views(spark: SparkSession, root: str) -> DataFrame:

@@ -18,15 +18,23 @@ from footfall.operators import dwell as D
 from footfall.sources.cell_records import parse_cell_records
 from footfall.streaming.common import _is_dir, run_available, table_stream
 
+# Subscribers are stored in this many folders by a hash of their number; a batch reads only those it touches.
+BUCKETS = 64
+STORED = "imsi string, slot string, ts timestamp_ntz, cell string, slot_end timestamp_ntz, batch_id bigint, bucket int"
+
 
 def _process(batch: DataFrame, batch_id: int, work: str, date: str, cuts: str, max_gap_minutes: int) -> None:
     spark = batch.sparkSession
     kept = (D.classify_sightings(parse_cell_records(batch), date, cuts).filter(F.col("reason") == "KEPT")
             .select("imsi", "slot", "ts", "cell", "slot_end"))
-    kept.write.mode("overwrite").parquet(os.path.join(work, "sightings", f"batch_id={batch_id}"))
-    touched = kept.select("imsi", "slot").distinct()
-    stored = spark.read.parquet(os.path.join(work, "sightings")).drop("batch_id")
-    group = stored.join(touched, ["imsi", "slot"], "left_semi")
+    sightings = os.path.join(work, "sightings")
+    (kept.withColumn("bucket", F.pmod(F.xxhash64("imsi"), F.lit(BUCKETS)).cast("int"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(sightings, f"batch_id={batch_id}")))
+    stored = spark.read.schema(STORED).parquet(sightings)
+    fresh = stored.filter(F.col("batch_id") == batch_id)
+    touched = fresh.select("imsi", "slot").distinct()
+    buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    group = stored.filter(F.col("bucket").isin(buckets)).join(touched, ["imsi", "slot"], "left_semi")
     deduped = group.groupBy("imsi", "slot", "ts").agg(F.max("cell").alias("cell"), F.max("slot_end").alias("slot_end"))
     secs = D.dwell_seconds(D.stay_intervals(deduped), max_gap_minutes)
     secs.select("imsi", "cell", "slot", (F.col("seconds") / 60.0).alias("minutes")).write.mode("overwrite").parquet(
