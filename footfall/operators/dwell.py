@@ -64,6 +64,27 @@ def classify_sightings(sightings: DataFrame, date: str, cuts: str) -> DataFrame:
     })
 
 
+def daily_sightings(sightings: DataFrame, cuts: str) -> DataFrame:
+    """Kept sightings of every date: as :func:`kept_sightings`, with ``slot`` a (day, slot) pair."""
+    slot, end_hour = _slot_of(F.hour("ts"), cuts)
+    day = F.to_date("ts")
+    kept = sightings.filter(F.col("ts").isNotNull() & slot.isNotNull()).select(
+        "imsi", "ts", "cell", F.struct(day.alias("day"), slot.alias("slot")).alias("slot"),
+        F.timestamp_add("HOUR", end_hour, day.cast("timestamp_ntz")).alias("slot_end"))
+    return kept.groupBy("imsi", "slot", "ts").agg(F.max("cell").alias("cell"), F.max("slot_end").alias("slot_end"))
+
+
+def commuter_flows(sightings: DataFrame, cuts: str, home: str, work: str) -> DataFrame:
+    """Subscribers per (home_area, work_area): the areas of their longest-used cells in two slots over all days."""
+    cells = (dwell_seconds(stay_intervals(daily_sightings(sightings, cuts)))
+             .groupBy("imsi", F.col("slot.slot").alias("slot"), "cell").agg(F.sum("seconds").alias("seconds")))
+    main = cells.filter(F.col("slot").isin(home, work)).groupBy("imsi", "slot").agg(
+        F.min_by("cell", F.struct(-F.col("seconds"), F.col("cell"))).alias("cell"))
+    place = lambda slot: F.max(F.when(F.col("slot") == slot, F.substring_index("cell", "-", 1)))
+    return (main.groupBy("imsi").agg(place(home).alias("home_area"), place(work).alias("work_area")).dropna(subset=["home_area", "work_area"])
+            .groupBy("home_area", "work_area").agg(F.count(F.lit(1)).alias("subscribers")))
+
+
 def kept_sightings(sightings: DataFrame, date: str, cuts: str) -> DataFrame:
     """Kept sightings, one per (imsi, slot, second): the greatest cell in code-point order."""
     kept = classify_sightings(sightings, date, cuts).filter(F.col("reason") == "KEPT")

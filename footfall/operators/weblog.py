@@ -7,7 +7,7 @@ address never sends its raw rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import logline as L
@@ -108,6 +108,44 @@ def approx_referer_unique_ips(requests: DataFrame, sketch_bits: int = 14) -> Dat
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", sketch_bits)).cast("double").alias("estimated_unique_ips")))
 
 
+def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each (address, agent): a request over ``gap_minutes`` after the last one starts a new visit.
+
+    ``requests`` holds every line once.  Requests are first summed per second and page, so what
+    is ordered for one visitor is bounded by time, not by how often a busy proxy asks.
+    """
+    valid = (_with_client(valid_requests(requests))
+             .select("remote_addr", "http_user_agent", L.local_time(F.col("time_local")).alias("ts"), L.page(F.col("request")).alias("page"),
+                     "body_bytes_sent", F.struct("file_path", "byte_offset").alias("line")).filter(F.col("ts").isNotNull()))
+    seconds = valid.groupBy("remote_addr", "http_user_agent", "ts", "page").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("body_bytes_sent").alias("bytes"), F.min("line").alias("first"), F.max("line").alias("last"))
+    visitor = Window.partitionBy("remote_addr", "http_user_agent").orderBy("ts")
+    starts = F.timestamp_diff("SECOND", F.lag("ts").over(visitor), F.col("ts")) > gap_minutes * 60
+    visits = seconds.withColumn("_new", F.coalesce(starts.cast("int"), F.lit(1))).withColumn("_visit", F.sum("_new").over(visitor))
+    return visits.groupBy("remote_addr", "http_user_agent", "_visit").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("requests"),
+        F.count_distinct("page").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.min_by("page", F.struct("ts", "first")).alias("entry_page"), F.max_by("page", F.struct("ts", "last")).alias("exit_page")).drop("_visit")
+
+
+NO_REFERER = ('"-"', '""', "-", "")
+
+
+def failed_requests(requests: DataFrame) -> DataFrame:
+    """Requests, visitors and the commonest referrer per page and status of 400 or more."""
+    failed = (requests.filter(F.col("status") >= 400)
+              .select(L.page(F.col("request")).alias("page"), "status", "http_referer", "remote_addr")
+              .groupBy("page", "status", "http_referer", "remote_addr").agg(F.count(F.lit(1)).alias("n")))
+    known = F.col("http_referer").isNotNull() & ~F.col("http_referer").isin(*NO_REFERER)
+    by_referer = failed.groupBy("page", "status", "http_referer").agg(F.sum("n").alias("n"))
+    total = by_referer.groupBy("page", "status").agg(
+        F.sum("n").alias("requests"), F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "http_referer")))["http_referer"].alias("top_referer"))
+    visitors = (failed.filter(F.length("remote_addr") > 0).groupBy("page", "status", "remote_addr").agg(F.lit(1))
+                .groupBy("page", "status").agg(F.count(F.lit(1)).alias("visitors")))
+    return (total.join(visitors, ["page", "status"], "left")
+            .select("page", "status", "requests", F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors"), "top_referer"))
+
+
 def reject_counts(requests: DataFrame) -> DataFrame:
     """Lines per outcome: SHORT, STATUS, CRAWLER or VALID."""
     return (requests.select(F.coalesce("reject_reason", F.lit("VALID")).alias("reason"))

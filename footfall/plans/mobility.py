@@ -60,6 +60,11 @@ def cell_slot_occupancy(spark: SparkSession, root: str, date: str = DATE, cuts:
     return D.cell_occupancy(cell_dwell_report(spark, root, date, cuts))
 
 
+def commuter_flows(spark: SparkSession, root: str, cuts: str = CUTS, home: str = "00-07", work: str = "09-17") -> DataFrame:
+    """Home-to-work flows between location areas over all recorded days."""
+    return D.commuter_flows(sightings(spark, root), cuts, home, work)
+
+
 def run_dwell(spark: SparkSession, root: str, out: str, date: str, cuts: str) -> DataFrame:
     """Write ``imsi|cell|slot|minutes`` lines (failing on existing output) and return the
     reject counts observed for the same run."""
@@ -109,6 +114,22 @@ with raw as (
 )
 """
 
+COMMUTER_FLOWS_SQL = SIGHTINGS_SQL.split("), classified as (")[0] + r"""
+), once as (
+  select imsi, ts, max(cell) as cell, case when hour(ts) < 7 then 0 when hour(ts) < 9 then 7 when hour(ts) < 17 then 9 else 17 end as slot
+  from parsed where ts is not null group by imsi, ts
+), stays as (
+  select imsi, slot, cell, epoch(coalesce(lead(ts) over (partition by imsi, date_trunc('day', ts), slot order by ts),
+         date_trunc('day', ts) + to_hours(case slot when 0 then 7 when 7 then 9 when 9 then 17 else 24 end))) - epoch(ts) as seconds
+  from once
+), main as (
+  select imsi, slot, cell, row_number() over (partition by imsi, slot order by sum(seconds) desc, cell) as place
+  from stays where seconds <= 3600 group by 1, 2, 3
+)
+select split_part(h.cell, '-', 1) as home_area, split_part(w.cell, '-', 1) as work_area, count(*) as subscribers
+from main h join main w on h.imsi = w.imsi and h.slot = 0 and w.slot = 9 and h.place = 1 and w.place = 1 group by 1, 2
+"""
+
 SIGHTING_REJECTS_SQL = SIGHTINGS_SQL + "select reason, count(*) as n from classified group by reason"
 
 SUBSCRIBER_STAYS_SQL = SIGHTINGS_SQL + "select imsi, slot, ts, cell, stay_seconds from stays"

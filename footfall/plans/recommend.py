@@ -92,6 +92,16 @@ def postings_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_versions(read_table(spark, root, "postings"))
 
 
+def posting_performance(spark: SparkSession, root: str) -> DataFrame:
+    """How often each current posting was viewed, by how many users, and how it was rated."""
+    views = (read_table(spark, root, "job_views").groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("item_id").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("viewers")))
+    ratings = rated(spark, root).groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"), F.avg("rating").alias("mean_rating"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return (postings_catalog_upsert(spark, root).join(views, "item_id", "left").join(ratings, "item_id", "left")
+            .select("item_id", "title", "company", "city", count("views"), count("viewers"), count("raters"), "mean_rating"))
+
+
 # --- similarities ---------------------------------------------------------------------------
 
 def _sims(spark, root, method, axis):
@@ -240,6 +250,15 @@ with p as (
 
 BOOLEAN_PREFERENCES_SQL = CLEAN_RATINGS_SQL + "select user_id, item_id, rating from b"
 
+POSTING_PERFORMANCE_SQL = CLEAN_RATINGS_SQL + r"""
+, c as (select *, row_number() over (partition by item_id order by updated_at desc) as rn from postings)
+select c.item_id, c.title, c.company, c.city,
+       (select count(*) from job_views v where v.item_id = c.item_id) as views,
+       (select count(distinct v.user_id) from job_views v where v.item_id = c.item_id) as viewers,
+       (select count(*) from p where p.item_id = c.item_id) as raters, (select avg(p.rating) from p where p.item_id = c.item_id) as mean_rating
+from c where rn = 1
+"""
+
 ITEM_COOCCURRENCE_SQL = CLEAN_RATINGS_SQL + r"""
 select l.item_id as item_i, r.item_id as item_j, count(*) as n
 from p l join p r on l.user_id = r.user_id group by 1, 2

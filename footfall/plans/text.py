@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import text as T
-from footfall.session import read_table, spread
+from footfall.session import checkpoint_dir, read_table, spread
 from footfall.sources import sinks
 from footfall.sources.corpus import clean_lexicon, decode_documents
 
@@ -70,6 +70,29 @@ def reader_category_profiles(spark: SparkSession, root: str) -> DataFrame:
     return T.category_profiles(classify_documents_complement(spark, root))
 
 
+TRAINED_SHARE = 0.7
+
+
+def category_model_evaluation(spark: SparkSession, root: str, trained: float = TRAINED_SHARE) -> DataFrame:
+    """Test documents per editor category and predicted label, by a model that hasn't seen them.
+
+    A hash of a document's raw content decides whether it trains, so copies stay together.
+    """
+    content = read_table(spark, root, "corpus")
+    draw = F.conv(F.substring(F.md5("content"), 1, 8), 16, 10).cast("bigint")
+    trains = content.select(F.col("path").alias("doc_id"), (draw < int(trained * 2**32)).alias("trains"))
+    checkpoint_dir(spark)
+    tokens = corpus_tokenize(spark, root).join(trains, "doc_id").checkpoint()
+    labels = _labels(spark, root).dropna().distinct().join(tokens.select("doc_id", "trains"), "doc_id")
+    features = T.term_counts(tokens, 1)
+    model = T.train_bayes(features, labels.filter("trains"))
+    tests = labels.filter(~F.col("trains"))
+    unseen = tokens.join(tests, "doc_id", "left_semi")
+    predicted = T.classify_bayes(features.join(unseen, "doc_id", "left_semi"), unseen.select("doc_id", "key"), model, complement=True)
+    return (tests.select("doc_id", F.col("label").alias("category")).join(predicted.select("doc_id", F.col("label").alias("predicted")), "doc_id")
+            .groupBy("category", "predicted").agg(F.count(F.lit(1)).alias("docs")))
+
+
 def run_tokenize(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write ``key<TAB>tokens`` lines (replacing earlier output); returns the failed-document count table."""
     toks = corpus_tokenize(spark, root)

@@ -111,6 +111,22 @@ def device_tier_views(spark: SparkSession, root: str) -> DataFrame:
     return W.device_tier_views(requests(spark, root))
 
 
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's visits with their length, depth, entry and exit page."""
+    return W.visitor_sessions(_lines_once(spark, root))
+
+
+def failed_requests_report(spark: SparkSession, root: str) -> DataFrame:
+    """Broken pages and server errors per page and status, with the referrer that leads there most often."""
+    return W.failed_requests(_lines_once(spark, root))
+
+
+def _lines_once(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed requests without lines shipped again; equal keys are copies, so only parsed fields are compared."""
+    return requests(spark, root).select("file_path", "byte_offset", "remote_addr", "time_local", "request", "status", "body_bytes_sent",
+                                        "http_referer", "http_user_agent", "reject_reason").distinct()
+
+
 # Text outputs of the report jobs: key<TAB>value lines, failing on an existing folder.
 
 def run_page_views(spark: SparkSession, root: str, out: str) -> None:
@@ -216,6 +232,26 @@ select cast(ts as date) as day, count(*) as views,
 from valid where ts is not null group by 1
 """
 
+VISITOR_SESSIONS_SQL = PARSED_ACCESS_LOG_SQL + r"""
+, once as (select distinct on (file_path, byte_offset) * from valid where length(remote_addr) > 0 and ts is not null)
+, flagged as (select *, case when ts - lag(ts) over w <= interval 30 minutes then 0 else 1 end as is_new
+              from once window w as (partition by remote_addr, http_user_agent order by ts, file_path, byte_offset))
+, visits as (select *, sum(is_new) over (partition by remote_addr, http_user_agent order by ts, file_path, byte_offset) as visit from flagged)
+select remote_addr, http_user_agent, min(ts) as session_start, max(ts) as session_end, count(*) as requests, count(distinct page) as pages,
+       cast(coalesce(sum(body_bytes_sent), 0) as bigint) as total_bytes,
+       first(page order by ts, file_path, byte_offset) as entry_page, last(page order by ts, file_path, byte_offset) as exit_page
+from visits group by remote_addr, http_user_agent, visit
+"""
+
+FAILED_REQUESTS_SQL = PARSED_ACCESS_LOG_SQL + r"""
+, failed as (select distinct on (file_path, byte_offset) * from parsed where status >= 400)
+, referers as (select page, status, http_referer, row_number() over (partition by page, status order by count(*) desc, http_referer) as place
+               from failed where http_referer not in ('"-"', '""', '-', '') group by 1, 2, 3)
+select f.page, f.status, count(*) as requests, count(distinct case when length(remote_addr) > 0 then remote_addr end) as visitors,
+       any_value(r.http_referer) as top_referer
+from failed f left join referers r on r.page = f.page and r.status = f.status and r.place = 1 group by 1, 2
+"""
+
 ACCESS_LOG_REJECTS_SQL = PARSED_ACCESS_LOG_SQL + r"""
 select reason, count(*) as n from (
   select distinct file_path, byte_offset, coalesce(reject_reason, 'VALID') as reason from parsed)
