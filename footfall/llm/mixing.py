@@ -16,6 +16,8 @@ from footfall.session import checkpoint_dir
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 RANGE_BITS = 12
+#: One row per source comes back to the documents; up to so many rows are sent to every task.
+BROADCAST_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,6 +53,7 @@ def budgets(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int
 
     Returns per source its size, target, whole epochs, the key at which the last, partial epoch
     ends, the words taken there and the words there in all (rows with one key are cut alike).
+    The few rows are marked for broadcasting, so that a large source isn't joined in one task.
     """
     part = F.shiftright("key", 64 - RANGE_BITS)
     ranges = docs.groupBy("source", part.alias("part")).agg(F.sum("size").alias("size"))
@@ -65,8 +68,9 @@ def budgets(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int
     wanted = edge.select("source", "_rest")
     last = (_edge(inside.groupBy("source", "key").agg(F.sum("size").alias("size")), "key", wanted)
             .select(F.col("source").alias("_s"), F.col("key").alias("last_key"), F.col("_rest").alias("last_words"), F.col("size").alias("last_size")))
-    return (sources.join(last, F.col("source").eqNullSafe(F.col("_s")), "left")
-            .select("source", "source_size", "target", "epochs", "last_key", "last_words", "last_size"))
+    ends = (sources.join(last, F.col("source").eqNullSafe(F.col("_s")), "left")
+            .select("source", "source_size", "target", "epochs", "last_key", "last_words", "last_size")).checkpoint()
+    return F.broadcast(ends) if ends.count() <= BROADCAST_SOURCES else ends
 
 
 def _edge(sums: DataFrame, place: str, rest: DataFrame) -> DataFrame:
