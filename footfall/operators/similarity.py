@@ -93,23 +93,29 @@ def average_ranks(pairs: DataFrame, value: str, out: str) -> DataFrame:
     return counts.select("a", "b", value, (before + (F.col("_c") + 1) / 2.0).alias(out))
 
 
-def similarity(prefs: DataFrame, method: str, axis: str = "item") -> DataFrame:
+def similarity(prefs: DataFrame, method: str, axis: str = "item", pairs: DataFrame | None = None) -> DataFrame:
     """(a, b, overlap, similarity) for every pair a < b with a shared key and a defined value.
 
     Log-likelihood similarity ``1 - 1/(1 + g2)`` comes with ``g2``, which still tells strong
-    pairs apart where the similarity is close to one.
+    pairs apart where the similarity is close to one.  City-block similarity is positive even
+    without a shared key; ``pairs`` (a, b) names such pairs to return as well.
     """
     if method not in METHODS:
         raise ValueError(f"unknown similarity {method!r}; choose one of {METHODS}")
     entity, key = axis_columns(axis)
-    pairs = co_ratings(prefs, axis)
+    if pairs is not None and method != "cityblock":
+        raise ValueError(f"{method} similarity is undefined for pairs without a shared key")
+    shared = co_ratings(prefs, axis)
     if method == "spearman":
-        rx = average_ranks(pairs, "x", "rx")
-        ry = average_ranks(pairs, "y", "ry")
-        ranked = pairs.join(rx, ["a", "b", "x"]).join(ry, ["a", "b", "y"])
+        rx = average_ranks(shared, "x", "rx")
+        ry = average_ranks(shared, "y", "ry")
+        ranked = shared.join(rx, ["a", "b", "x"]).join(ry, ["a", "b", "y"])
         m = pair_moments(ranked, "rx", "ry")
     else:
-        m = pair_moments(pairs)
+        m = pair_moments(shared)
+    if pairs is not None:
+        apart = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter(F.col("a") < F.col("b")).distinct()
+        m = m.select("a", "b", "k").unionByName(apart.join(m, ["a", "b"], "left_anti").withColumn("k", F.lit(0)))
     k = F.col("k")
     if method in ("tanimoto", "loglikelihood", "cityblock"):
         m = with_profile_sizes(m, prefs, axis)

@@ -45,6 +45,14 @@ def test_similarities_match_plain_formulas(spark):
         assert all(abs(v - want[k]) < 1e-9 for k, v in got.items()), method
 
 
+def test_cityblock_of_chosen_pairs(spark):
+    users, chosen = by_user(), [(5, 1), (2, 3), (1, 99), (4, 4)]
+    got = {(r.a, r.b): (r.overlap, r.similarity) for r in S.similarity(
+        prefs(spark), "cityblock", "user", spark.createDataFrame(chosen, "a bigint, b bigint")).collect()}
+    assert got[1, 5] == (0, 1 / (1 + len(users[1]) + len(users[5]))) and got[2, 3][0] == 2
+    assert all(got[p][0] > 0 for p in got if p != (1, 5)) and (1, 99) not in got
+
+
 def test_slope_one_and_user_based_match_plain_formulas(spark):
     p, users = prefs(spark), by_user()
     items = {i for _, i, _ in RATINGS}

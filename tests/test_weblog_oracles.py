@@ -24,6 +24,11 @@ def test_report_matches_sql(spark, sf001, query, sql, keys):
     assert_same(query(spark, sf001), sql, sf001, keys=keys)
 
 
+def test_sketch_of_no_requests_is_zero(spark, sf001):
+    from footfall.operators.weblog import approx_unique_ips
+    assert approx_unique_ips(P.requests(spark, sf001).limit(0)).first()[0] == 0.0
+
+
 def test_sketch_estimates_close(spark, sf001):
     est = P.approx_unique_visitors(spark, sf001).first()[0]
     exact = P.unique_visitors_report(spark, sf001).first()[0]
