@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 
 #: How a text falls into pieces before merging, as byte-level BPE vocabularies of this family define it.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,13 +50,18 @@ class Encoder:
         self._special = [t["content"] for t in spec["added_tokens"]]
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self._special}
         self._words = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self._whole = Tokenizer.from_file(path)
+        self._path = path
         self._word = lru_cache(maxsize=CACHED_WORDS)(lambda word: array("I", self._words.encode_ordinary(word)).tobytes())
 
+    @lru_cache(maxsize=1)
+    def _whole(self) -> Tokenizer:
+        """The tokenizer itself, loaded for the few texts that name special tokens."""
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
         if any(s in text for s in self._special):  # their strings stand for one id each
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(self._whole().encode(text, add_special_tokens=False).ids, np.uint32)
         if _UNEVEN.search(text):  # runs of white space, where a blank doesn't always begin a piece
             words = _SPACED_WORD.findall(text)
         else:
