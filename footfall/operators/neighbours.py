@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from footfall.operators.similarity import co_ratings, profile_sizes, symmetric
 
 
-# Scores are compared to this many significant digits, so values that differ only by the
-# order in which they were summed count as ties and break by id, however small they are.
-SCORE_DIGITS = 12
+# Scores are compared to their first 40 bits, about 12 significant digits.  Values that differ
+# only by the order in which they were summed then count as ties and break by id, however
+# small they are.  Adding and subtracting a multiple by 2**13 + 1 rounds off the last 13 bits.
+_ROUNDING = 2.0**13 + 1
 
 
 def comparable(score: str | Column) -> Column:
-    """A score rounded to ``SCORE_DIGITS`` significant digits."""
+    """A score rounded to about 12 significant digits."""
     x = (F.col(score) if isinstance(score, str) else score).cast("double")
-    unit = F.pow(F.lit(10.0), SCORE_DIGITS - 1 - F.floor(F.log10(F.abs(x))))
-    return F.when(x == 0, x).otherwise(F.rint(x * unit) / unit)
+    return x * _ROUNDING - (x * _ROUNDING - x)
 
 
 def top_n(df: DataFrame, group: str, item: str, score: str, n: int, rank_col: str = "rank") -> DataFrame:
