@@ -72,6 +72,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "footfall-runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df, name: str):
+    """Write a table to the shared folder and read it back.
+
+    A checkpoint keeps the size that the planner guessed for its plan, and guesses multiply with
+    every join of a long loop; a stored table has its own size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of the Parquet table ``name`` under a data folder."""
     return os.path.join(root, f"{name}.parquet")
