@@ -34,16 +34,24 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"opti
 NOT_CONTENT = set("""head script style noscript template nav menu aside footer form fieldset button select textarea iframe object svg
     canvas audio video dialog""".split())
 NOT_CONTENT_ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
-#: Words in class names and ids that say what an element is if not part of the article.
+#: Words in class names and ids that say what an element is if not part of the article.  They count
+#: only where FRAME_WORDS make up the rest of the name: related-links is a widget, related-work a topic.
 NOT_CONTENT_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation
     breadcrumb breadcrumbs sidebar footer masthead topbar toolbar notice notices cookie cookies consent gdpr popup modal overlay comment comments
     disqus respond replies newsletter subscribe signup login share sharing social related recommended recommendations widget pagination pager
     copyright disclaimer""".split())
+FRAME_WORDS = set("""site page global top bottom left right upper lower primary secondary inner outer box bar container wrapper wrap area block
+    list item items section group panel unit slot row column col line link links icon icons button buttons header title heading posts articles
+    stories form window x""".split())
 CONTENT_WORDS = set("content article post entry story main body text has with without no".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: How far behind an element's tag its own heading may end.
+HEADING_WITHIN = 4000
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADING = re.compile(r"(?:\s*+<(?!h[1-6]\b)[^>]*+>)*+\s*+<h([1-6])\b[^>]*+>(.*?)</h\1", re.S | re.I)
 _PUNCTUATION = re.compile(r"[,.;:!?。，、；：！？]")
 
 
@@ -64,14 +72,14 @@ class Page:
             if m[1]:
                 self._close(tag)
             else:
-                self._start(tag, m[3])
+                self._start(tag, m[3], html, at)
                 if tag in RAW:
                     end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
                     at = end.start() if end else len(html)
         self._said.append(html[at:])
         self._end_block()
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, html: str, at: int) -> None:
         if tag not in INLINE and tag != "br":
             self._end_block()
             self._close_before(CLOSES.get(tag, set()) | {"p"})
@@ -84,14 +92,14 @@ class Page:
         self.parent.append(above)
         key = self.path[above], tag
         self.path.append(self.path[above] if tag in INLINE else self._paths.setdefault(key, len(self._paths) + 1))
-        self.dropped.append(self.dropped[above] or self._is_other(tag, attributes))
+        self.dropped.append(self.dropped[above] or self._is_other(tag, attributes, html, at))
         if self.dropped[-1] and not self.dropped[above]:
             self._end_block()
         self._open.append(len(self.tag) - 1)
         self._opened[tag] = self._opened.get(tag, 0) + 1
 
-    def _is_other(self, tag: str, attributes: str) -> bool:
-        """Whether an element's tag, role or names say that it isn't part of the article."""
+    def _is_other(self, tag: str, attributes: str, html: str, at: int) -> bool:
+        """Whether the tag, role or names of an element that begins at ``at`` say that it isn't part of the article."""
         if tag in NOT_CONTENT or tag == "header" and not (self._opened.get("article") or self._opened.get("main")):
             return True
         if tag in ("html", "body", "main") or "=" not in attributes:
@@ -103,10 +111,19 @@ class Page:
                     return True
                 continue
             words = [[w.lower() for w in _WORDS.findall(name)] for name in names.split()]
-            if any(NOT_CONTENT_WORDS.intersection(w) and not CONTENT_WORDS.intersection(w) for w in words) and not any(CONTENT_WORDS.issuperset(w) for w in words if w):
-                return True
+            if any(NOT_CONTENT_WORDS.intersection(w) and (NOT_CONTENT_WORDS | FRAME_WORDS).issuperset(w) for w in words) and not any(CONTENT_WORDS.issuperset(w) for w in words if w):
+                if kind.lower() == "class" or not self._named_by_heading(tag, names, html, at):
+                    return True
         return False
 
+    def _named_by_heading(self, tag: str, name: str, html: str, at: int) -> bool:
+        """Whether an id may come from a heading: the element is one, lies in one, or begins with one of that name."""
+        if tag in HEADINGS or any(self._opened.get(h) for h in HEADINGS):
+            return True
+        heading = _HEADING.match(html, at, at + HEADING_WITHIN)
+        said = _letters(unescape(re.sub(r"<[^>]*>", "", heading[2]))) if heading else ""
+        return bool(said) and said in (_letters(name), _letters(name).rstrip("0123456789"))
+
     def _close_before(self, tags: set[str]) -> None:
         for element in reversed(self._open[1:]):
             if self.tag[element] in tags:
@@ -158,6 +175,10 @@ class Page:
         return max(e for e, tag in enumerate(self.tag) if not e or tag in HOLDERS and held[e] >= 0.95 * held[0])
 
 
+def _letters(text: str) -> str:
+    return "".join(c for c in text.lower() if c.isalnum())
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block; empty for a null, empty or textless page."""
     page = Page(html or "")

@@ -27,6 +27,15 @@ def test_article_without_semantic_tags():
     assert main_text(html) == "\n".join(["Title", PROSE, PROSE, "End."])
 
 
+def test_names_made_from_headings_drop_nothing():
+    html = page(f"""<article><h1>Web forms</h1><h2 id="related-work">Related work</h2><p>{PROSE}</p>
+        <section id="pagination"><h2>Pagination <a href="#pagination">¶</a></h2><p>{PROSE}</p></section>
+        <section id="login-and-sharing"><h2>Login and sharing</h2><p>{PROSE}</p></section><h2><span id="Comments">Comments</span></h2><p>{PROSE}</p>
+        <div id="related-links"><h3>You may like</h3><p>{PROSE}</p></div><div id="comments"><h3>12 comments</h3><p>{PROSE}</p></div>
+        <div class="site-footer"><p>{PROSE}</p></div></article>""")
+    assert main_text(html) == "\n".join(["Web forms", "Related work", PROSE, "Pagination ¶", PROSE, "Login and sharing", PROSE, "Comments", PROSE])
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + PROSE
     odd = {None: "", "": "", "<": "<", "plain text &amp; no tags": "plain text & no tags", "<p>open <b>tags": "open tags", page(""): "",
