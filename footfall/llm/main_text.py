@@ -2,15 +2,16 @@
 
 Text that belongs together sits under the same path of tags.  For every path from the root to
 a text the mean length and punctuation of its texts are taken; both are smoothed over the
-page, fused into one score and cut at a threshold.  The texts above it show which element is
-the article, and all of that element's text is returned but for what its markup calls
-something else: menus, adverts, forms, comments and the like.
+page, fused into one score and cut at a threshold.  The texts above it are content wherever
+they stand, and so is all else in the elements that hold them, with the headings and sentences
+next to these.  What the markup calls something else is left out: menus, adverts, forms,
+comments and the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -26,7 +27,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp noembed noframes".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span
     strike strong sub sup time tt u var wbr""".split())
-#: Elements that hold other blocks, so that one of them can be the article.
+#: Elements that hold other blocks, so that one of them can be the article or a part of it.
 HOLDERS = set("html body main article section div td center table tbody tr".split())
 #: An opening tag closes an open element of the tags named, unless one of HOLDERS lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -52,6 +53,7 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HEADING = re.compile(r"(?:\s*+<(?!h[1-6]\b)[^>]*+>)*+\s*+<h([1-6])\b[^>]*+>(.*?)</h\1", re.S | re.I)
+_SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*$""")
 _PUNCTUATION = re.compile(r"[,.;:!?。，、；：！？]")
 
 
@@ -150,29 +152,86 @@ class Page:
         if text and not self.dropped[self._open[-1]]:
             self.blocks.append((self._open[-1], text))
 
-    def scores(self) -> np.ndarray:
-        """Fused length and punctuation ratio of every block's tag path, smoothed over the page."""
+    def well_scored(self) -> np.ndarray:
+        """Whether the fused length and punctuation ratio of a block's tag path reaches the threshold, both smoothed over the page and as it is."""
         paths = np.array([self.path[e] for e, _ in self.blocks])
         size = np.array([len(t) for _, t in self.blocks], float)
         marks = np.array([len(_PUNCTUATION.findall(t)) for _, t in self.blocks], float)
         texts = np.bincount(paths)[paths]
         ratios = [np.bincount(paths, x)[paths] / texts for x in (size, marks)]
         length, punctuation = (np.convolve(np.pad(r, 1, mode="edge"), SMOOTHING, "valid") for r in ratios)
-        return length * (1 + punctuation)
-
-    def article(self, score: np.ndarray) -> int:
-        """The element that holds the content: an article if one has most of it, else the smallest with nearly all."""
-        held = np.zeros(len(self.tag))
-        for (element, text), s in zip(self.blocks, score):
-            if s >= THRESHOLD * score.mean():
-                held[element] += len(text)
+        score = length * (1 + punctuation)
+        well = score >= THRESHOLD * score.mean()
+        alone = well & (ratios[0] * (1 + ratios[1]) >= THRESHOLD * score.mean())  # without short neighbours of long texts
+        return alone if alone.any() else well
+
+    def content(self) -> list[str]:
+        """The blocks that make up the main text."""
+        well = self.well_scored()
+        size = np.array([len(t) for _, t in self.blocks])
+        for wanted in ("article", "main"):
+            taken = self._inside({e for e, tag in enumerate(self.tag) if tag == wanted})
+            if taken.any() and 2 * size[taken & well].sum() >= size[well].sum():
+                # what scores well beside them belongs to the text too, with all that its own holder has
+                around = self._above(e for e, tag in enumerate(self.tag) if tag == wanted)
+                beside = {self.blocks[i][0] for i in np.flatnonzero(well & ~taken)}
+                taken |= well | self._inside({self._holder(e, around) for e in beside - around})
+                break
+        else:
+            taken = self._inside({self._smallest_with(well)})
+        return [text for (_, text), t in zip(self.blocks, self._with_neighbours(taken)) if t]
+
+    def _inside(self, elements: set[int]) -> np.ndarray:
+        """Whether each block lies in one of the elements."""
+        inside = [False] * len(self.tag)
+        for element, above in enumerate(self.parent):
+            inside[element] = element in elements or inside[above]
+        return np.array([inside[e] for e, _ in self.blocks])
+
+    def _above(self, elements: Iterable[int]) -> set[int]:
+        """All elements that hold one of those given."""
+        found = {0}
+        for element in elements:
+            while (element := self.parent[element]) not in found:
+                found.add(element)
+        return found
+
+    def _holder(self, element: int, around: set[int]) -> int:
+        """The innermost of HOLDERS about an element, or the outermost element below ``around`` if that comes first."""
+        while self.tag[element] not in HOLDERS and self.parent[element] not in around:
+            element = self.parent[element]
+        return element
+
+    def _smallest_with(self, well: np.ndarray) -> int:
+        """The smallest of HOLDERS that has all well-scored blocks."""
+        held = np.bincount([e for e, _ in self.blocks], well, len(self.tag))
         for element in range(len(self.tag) - 1, 0, -1):
             held[self.parent[element]] += held[element]
-        for wanted in ("article", "main"):
-            best = max((e for e, tag in enumerate(self.tag) if tag == wanted), key=held.__getitem__, default=0)
-            if best and 2 * held[best] >= held[0]:
-                return best
-        return max(e for e, tag in enumerate(self.tag) if not e or tag in HOLDERS and held[e] >= 0.95 * held[0])
+        return max(e for e, tag in enumerate(self.tag) if not e or tag in HOLDERS and held[e] == held[0])
+
+    def _with_neighbours(self, taken: np.ndarray) -> np.ndarray:
+        """Add the headings and sentences directly beside the blocks taken, and the heading that stands above them all."""
+        heading = np.array([self._is_heading(e) for e, _ in self.blocks])
+        said = np.array([bool(_SENTENCE.search(t)) for _, t in self.blocks])
+        taken, first = taken.copy(), int(taken.argmax())
+        above = self._above([self.blocks[first][0]])
+        for i in range(first - 1, -1, -1):
+            if heading[i] and self.parent[self._block_element(self.blocks[i][0])] in above:
+                taken[i:first] |= (heading | said)[i:first]
+                break
+        for i in range(len(taken) - 2, -1, -1):
+            taken[i] |= taken[i + 1] and (heading[i] or said[i])
+        for i in range(1, len(taken)):
+            taken[i] |= taken[i - 1] and (said[i] or heading[i] and said[i + 1:i + 2].any())
+        return taken
+
+    def _block_element(self, element: int) -> int:
+        while self.tag[element] in INLINE:
+            element = self.parent[element]
+        return element
+
+    def _is_heading(self, element: int) -> bool:
+        return self.tag[self._block_element(element)] in HEADINGS
 
 
 def _letters(text: str) -> str:
@@ -184,11 +243,7 @@ def main_text(html: str | None) -> str:
     page = Page(html or "")
     if not page.blocks:
         return ""
-    article = page.article(page.scores())
-    inside = [False] * len(page.tag)
-    for element, above in enumerate(page.parent):
-        inside[element] = element == article or inside[above]
-    return "\n".join(text for element, text in page.blocks if inside[element])
+    return "\n".join(page.content())
 
 
 def extract(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -36,6 +36,26 @@ def test_names_made_from_headings_drop_nothing():
     assert main_text(html) == "\n".join(["Web forms", "Related work", PROSE, "Pagination ¶", PROSE, "Login and sharing", PROSE, "Comments", PROSE])
 
 
+def test_parts_beside_the_longest_element():
+    long = " ".join([PROSE] * 8)
+    entry = f'<div class="entry">{f"<p>{long}</p>" * 6}</div>'
+    lines, menu = [long] * 6, '<div><a href="/">Home</a></div><div><a href="/x">more</a></div>'
+    assert main_text(page(f"{menu}<div><h1>Title</h1>{entry}</div>{menu}")) == "\n".join(["Title", *lines])
+    assert main_text(page(f"{menu}<div><h1>Title</h1><div>By someone</div>{entry}</div>{menu}")) == "\n".join(["Title", *lines])
+    assert main_text(page(f"{menu}<div><h1>Title</h1><div>It begins here.</div>{entry}<div><h2>End</h2><p>It ends here.</p></div></div>{menu}")) == "\n".join(
+        ["Title", "It begins here.", *lines, "End", "It ends here."])
+
+
+def test_text_in_several_articles():
+    first, second = (f"<article><h2>{n}</h2><p>{PROSE}</p><p>{PROSE}</p><ul><li>{n} item</li></ul></article>" for n in ("One", "Two"))
+    lines = [x for n in ("One", "Two") for x in (n, PROSE, PROSE, f"{n} item")]
+    links = '<div><a href="/x">more</a></div>'
+    assert main_text(page(f"{links}<h1>Title</h1>{first}{links}{second}{links}")) == "\n".join(["Title", *lines])
+    assert main_text(page(f"{links}{first}{links}<div><h3>Three</h3><p>{PROSE}</p><ul><li>last item</li></ul></div>{links}")) == "\n".join(
+        [*lines[:4], "Three", PROSE, "last item"])
+    assert main_text(page(f"{links}{first}{links}{PROSE}{links}")) == "\n".join([*lines[:4], PROSE])
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + PROSE
     odd = {None: "", "": "", "<": "<", "plain text &amp; no tags": "plain text & no tags", "<p>open <b>tags": "open tags", page(""): "",
