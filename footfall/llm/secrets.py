@@ -3,7 +3,7 @@
 Patterns alone can't tell a leaked credential from one that manuals and tutorials repeat.  So
 the hashes of all candidate values are counted over the corpus by distinct owner and
 repository: a value that many owners have is a copied example, one that stays with few and
-looks random is taken for live.
+isn't a mere placeholder is taken for live.
 """
 
 from __future__ import annotations
@@ -39,12 +39,19 @@ FURTHER = [
     ("stripe", (b"_live_",), re.compile(rb"[rs]k_live_[A-Za-z0-9]+"), 0, 24),
 ]
 BASE_KINDS = [kind for kind, *_ in BASE]
+#: Words of which placeholders are made, as in your_api_key_here.
+PLACEHOLDER_WORDS = set(b"""a an the my your our some this that is goes here change changeme me replace insert enter add put with example sample dummy fake
+    test placeholder todo none null nil undefined true false redacted removed hidden masked empty default value string user username name password passwd
+    pass secret token api apikey key access auth client foo bar baz""".split())
+#: Code that says where a value is kept instead of the value.
+_REFERENCE = re.compile(rb"(?:os|process|env|self|this|config|settings|request|req|args|options|params)\.[A-Za-z_.]+")
+_WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
 _HEX_AS_ZERO = bytes(48 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
-_SPANS = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,value:bigint,random:boolean>>"
+_SPANS = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,value:bigint,plausible:boolean>>"
 
 
 def find(text: str | None) -> list[tuple]:
-    """All candidates of a text by start, then kind: kind, start, end, start of the value, its hash, whether it looks random.
+    """All candidates of a text by start, then kind: kind, start, end, start of the value, its hash, whether it may be real.
 
     Positions count code points and ends are exclusive.
     """
@@ -57,29 +64,38 @@ def find(text: str | None) -> list[tuple]:
             for m in pattern.finditer(raw):
                 value = m[group]
                 if len(value) >= least:
-                    found.append((m.start(), rank, (kind, m.start(), m.end(), m.start(group), xxhash.xxh64_intdigest(value) - (1 << 63), looks_random(value))))
+                    found.append((m.start(), rank, (kind, m.start(), m.end(), m.start(group), xxhash.xxh64_intdigest(value) - (1 << 63), is_plausible(kind, value))))
     return [span for *_, span in sorted(found)]
 
 
-def looks_random(value: bytes) -> bool:
-    """Whether a value has digits, letters and enough different characters for a generated one."""
-    return len(set(value)) >= 8 and any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
+def is_plausible(kind: str, value: bytes) -> bool:
+    """Whether a value may be a real secret, as far as it shows by itself.
+
+    Hexadecimal numbers must look generated.  Passwords needn't, and keys with a format of their
+    own have proved enough by it; of these only placeholders are ruled out.
+    """
+    if kind == "hex":
+        return len(set(value)) >= 8 and any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
+    if kind != "assign":
+        return len(set(value[8:])) > 2  # the first characters may belong to the format
+    made_up = not any(48 <= c < 58 for c in value) and PLACEHOLDER_WORDS.issuperset(w.lower() for w in _WORD.findall(value))
+    return len(set(value)) > 2 and not made_up and value not in b"01234567890" and not _REFERENCE.fullmatch(value)
 
 
 def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = EXAMPLE_OWNERS,
          into: str = "spans") -> DataFrame:
     """Add to every row its candidates, each with the verdict ``live``.
 
-    A value is live if it looks random and fewer than ``example_owners`` distinct owners have
+    A value is live if it is plausible and fewer than ``example_owners`` distinct owners have
     it.  Rows with a null owner count as one owner.  ``docs`` keeps its columns, rows and
     repeats; a null or empty text has an empty array.  The column ``into`` is added, in place of
-    one of that name, and holds kind, start, end, value_start, value (hash), random,
+    one of that name, and holds kind, start, end, value_start, value (hash), plausible,
     owners, repositories and live.
     """
     checkpoint_dir(docs.sparkSession)
     kept = docs.drop(into)
     names = [*kept.columns, into]
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_start", pa.int64()), ("value", pa.int64()), ("random", pa.bool_())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_start", pa.int64()), ("value", pa.int64()), ("plausible", pa.bool_())])
     keys = [f.name for f in span]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +111,7 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", exa
             .groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
     judged = spans.withColumn("value", F.col("span.value")).join(held, "value").select("_row", F.struct(
-        "span.*", "owners", "repositories", (F.col("span.random") & (F.col("owners") < example_owners)).alias("live")).alias("span"))
+        "span.*", "owners", "repositories", (F.col("span.plausible") & (F.col("owners") < example_owners)).alias("live")).alias("span"))
     order = {kind: i for i, (kind, *_) in enumerate(chain(BASE, FURTHER))}
     rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
     whole = (judged.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct(F.col("span.start"), rank[F.col("span.kind")], "span"))).alias("_spans"))
