@@ -14,10 +14,12 @@ def fold(key: str, folds: int) -> Column:
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Texts and labels of about ``most`` documents at most, picked by a hash of their doc_id.
 
-    ``labels`` has doc_id and label; rows with a null in either are left out.  It is thinned
-    before the join, so what is broadcast has a fixed bound.
+    ``labels`` has doc_id and label; rows with a null in either are left out.  A repeated
+    doc_id counts once, with the first of its labels and texts in sort order.  Labels are
+    thinned before the join, so what is broadcast has a fixed bound.
     """
-    labels = labels.select("doc_id", "label").dropna()
+    labels = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
     rows = labels.count()
     few = labels if rows <= most else labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < most).limit(2 * most)
-    return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("doc_id", "text", "label")
+    found = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
