@@ -12,6 +12,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from footfall.llm.samples import labelled_texts
 
 SAMPLE_DOCUMENTS = 4000
+#: Documents to learn a language from, if it has so many, however rare it is.
+LANGUAGE_DOCUMENTS = 100
 SUBWORD_BYTES = (2, 3, 4)
 BUCKET_BITS = 14
 DIMENSIONS = 16
@@ -113,7 +115,7 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> Lang
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit on a sample of about ``most`` labelled documents at most.
+    """Fit on a sample of about ``most`` labelled documents, with LANGUAGE_DOCUMENTS or all of every language.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label (a language); rows with nulls or
     without a letter are left out.  Without labelled rows every text is of unknown language.
@@ -128,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> L
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary(), pa.binary()))],
                                              ["id", "label", "buckets", "shares"])
 
-    sample = labelled_texts(docs, labels, most).mapInArrow(run, "id string, label string, buckets binary, shares binary").collect()
+    sample = labelled_texts(docs, labels, most, LANGUAGE_DOCUMENTS).mapInArrow(run, "id string, label string, buckets binary, shares binary").collect()
     sample.sort()
     return fit([(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32)) for r in sample], [r.label for r in sample])
 
