@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import graph_search, language, main_text, mixing, near_duplicates, packing, quality, secrets, top_k
+from footfall.llm import codebooks, graph_search, language, lexical_search, main_text, mixing, near_duplicates, packing, quality, secrets, top_k, toxicity
 from footfall.llm.samples import fold
-from footfall.session import read_table
+from footfall.session import read_table, stored
 
 
-QUALITY_FOLDS = 5
+QUALITY_FOLDS = TOXICITY_FOLDS = 5
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 
 
@@ -78,3 +78,26 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """About the ten nearest neighbours of every hundredth vector among all others."""
     vectors = read_table(spark, root, "embeddings")
     return graph_search.nearest(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as sixteen codebook entries, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    codes, books = codebooks.compress(read_table(spark, root, "embeddings").select("vec_id", "label", "embedding"))
+    code = F.lower(F.array_join(F.transform("code", lambda e: F.lpad(F.hex(e), 2, "0")), ""))
+    coded = stored(codes.select("vec_id", "label", code.alias("code"), "error"), "vector-codes")
+    return (codebooks.with_total(coded, "label", "error", "label_error").drop("label")
+            .withColumn("codebooks_sha256", F.lit(codebooks.digest(books))))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document by a model that hasn't seen the labels of the held-out fold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", TOXICITY_FOLDS) == 0
+    labels = read_table(spark, root, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
