@@ -7,6 +7,7 @@ the smaller id.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def comparable(score: str | Column) -> Column:
     return x * _ROUNDING - (x * _ROUNDING - x)
 
 
+def comparable_values(score: np.ndarray) -> np.ndarray:
+    """``comparable`` for an array of scores."""
+    return score * _ROUNDING - (score * _ROUNDING - score)
+
+
 def top_n(df: DataFrame, group: str, item: str, score: str, n: int, rank_col: str = "rank") -> DataFrame:
     """The ``n`` best rows per ``group`` by ``score`` descending, then ``item`` ascending."""
     w = Window.partitionBy(group).orderBy(F.desc(comparable(score)), F.asc(item))

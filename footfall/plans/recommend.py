@@ -16,7 +16,7 @@ from footfall.operators import cooccurrence as CO
 from footfall.operators import neighbours as N
 from footfall.operators import recommend as R
 from footfall.operators import similarity as S
-from footfall.session import read_table
+from footfall.session import read_table, stored
 from footfall.sources import sinks
 from footfall.sources.preferences import boolean_preferences as _boolean, clean_ratings
 
@@ -52,13 +52,12 @@ def item_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def cooccurrence_recommendation_scores(spark: SparkSession, root: str) -> DataFrame:
     """Co-occurrence scores of every reachable item for every user (rated items included)."""
-    return CO.cooccurrence_scores(rated(spark, root))
+    return CO.cooccurrence_scores(stored(rated(spark, root), "ratings"))
 
 
 def cooccurrence_top3(spark: SparkSession, root: str) -> DataFrame:
     """Three best unrated items per user by co-occurrence score."""
-    p = rated(spark, root)
-    return R.recommend_top_n(CO.cooccurrence_scores(p), 3, prefs=p)
+    return R.recommend_top_n(CO.cooccurrence_scores(stored(rated(spark, root), "ratings"), n=3), 3)
 
 
 def users_also_viewed(spark: SparkSession, root: str) -> DataFrame:
@@ -194,24 +193,24 @@ def user_based_boolean_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def item_based_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Ratings predicted from the user's ratings of Euclidean-similar postings."""
-    p = rated(spark, root)
+    p = stored(rated(spark, root), "ratings")
     return R.item_based_scores(p, S.similarity(p, "euclidean", "item"))
 
 
 def item_based_boolean_scores(spark: SparkSession, root: str) -> DataFrame:
     """Sum of log-likelihood similarities of unviewed postings to the viewed ones."""
-    b = viewed(spark, root)
+    b = stored(viewed(spark, root), "views")
     return R.item_based_boolean_scores(b, S.similarity(b, "loglikelihood", "item"))
 
 
 def slope_one_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Weighted Slope One predictions of unrated postings."""
-    return R.slope_one_scores(rated(spark, root))
+    return R.slope_one_scores(stored(rated(spark, root), "ratings"))
 
 
 def _job_lists(b: DataFrame, blocked: DataFrame | None) -> DataFrame:
     user_cb = R.user_based_boolean_scores(b, N.cityblock_nearest(b, 2))
-    item_ll = R.item_based_boolean_scores(b, S.similarity(b, "loglikelihood", "item"))
+    item_ll = R.item_based_boolean_scores(b, S.similarity(b, "loglikelihood", "item"), n=3, blocked=blocked)
     lists = [R.recommend_top_n(s, 3, blocked=blocked).withColumn("model", F.lit(name))
              for name, s in (("userCityBlock", user_cb), ("itemLoglikelihood", item_ll))]
     return lists[0].unionByName(lists[1]).select("user_id", "model", "rank", "item_id", "score")
@@ -219,7 +218,7 @@ def _job_lists(b: DataFrame, blocked: DataFrame | None) -> DataFrame:
 
 def job_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Three postings per viewer from the user city-block and item log-likelihood models."""
-    return _job_lists(viewed(spark, root), None)
+    return _job_lists(stored(viewed(spark, root), "views"), None)
 
 
 def run_job_recommendations(spark: SparkSession, root: str, out: str, cutoff: str | None = None) -> None:
@@ -234,7 +233,7 @@ def run_job_recommendations(spark: SparkSession, root: str, out: str, cutoff: st
 def fresh_job_recommendations(spark: SparkSession, root: str, cutoff: str = EXPIRY_CUTOFF) -> DataFrame:
     """The job recommendations with expired postings removed before the top three are taken."""
     blocked = C.expired_items(read_table(spark, root, "postings"), cutoff)
-    return _job_lists(viewed(spark, root), blocked)
+    return _job_lists(stored(viewed(spark, root), "views"), blocked)
 
 
 # Expected-result SQL (DuckDB).  CLEAN_RATINGS_SQL defines P (cleaned ratings) and B (distinct

@@ -124,6 +124,17 @@ def test_knn_solver_reaches_the_optimum():
     assert (w >= 0).all() and np.abs(np.where(w > 0, slope, np.minimum(slope, 0))).max() < 1e-6
 
 
+def test_knn_weights_of_has_viewed_data_are_unique():
+    ones = K.solve_nonnegative(np.ones((10, 10)), np.ones(10))
+    assert np.allclose(ones, ones[0]) and abs(ones.sum() - 1) < 1e-3
+    rng = np.random.default_rng(8)
+    a = (rng.random((2000, 10, 10)) < 0.6).astype(float)  # pairs of items with and without a common user
+    a = np.maximum(np.triu(a), np.swapaxes(np.triu(a), 1, 2)) * (1 - np.eye(10)) + np.eye(10)
+    b, order = (rng.random((2000, 10)) < 0.8).astype(float), rng.permutation(10)
+    w = K.solve_nonnegative(a, b)
+    assert np.abs(w[:, order] - K.solve_nonnegative(a[:, order][:, :, order], b[:, order])).max() < 1e-6
+
+
 def test_knn_scores_end_to_end(spark):
     p, users = prefs(spark), by_user()
     sims = {(r.a, r.b): r.similarity for r in S.similarity(p, "euclidean", "item").collect()}
