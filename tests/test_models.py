@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import clusters as CL
@@ -108,7 +109,7 @@ def test_error_metrics_by_hand(spark):
         return targets.withColumn("score", F.lit(3.0))
     split = E.holdout_split(p).filter(~F.col("in_train")).collect()
     want = np.mean([abs(r.rating - 3.0) for r in split])
-    got = E.error_metrics(constant, p).first()
+    got = E.error_metrics(constant, *E.split_sides(p)).first()
     assert abs(got.mae - want) < 1e-12 and got.scored == got.held_out == len(split)
 
 
@@ -187,12 +188,17 @@ def clustered(spark, pairs, users, count, linkage="complete"):
     return sorted(map(sorted, got.values()))
 
 
-def test_weak_pairs_do_not_merge_early(spark):
+@pytest.fixture(params=[1500, 4], ids=["in one task", "in rounds"])
+def task_clusters(request, monkeypatch):
+    monkeypatch.setattr(CL, "TASK_CLUSTERS", request.param)
+
+
+def test_weak_pairs_do_not_merge_early(spark, task_clusters):
     pairs = {(1, 2): 0.9, (2, 3): 0.85, (1, 3): 0.8, (4, 5): 0.5}
     assert clustered(spark, pairs, range(1, 6), 3) == [[1, 2, 3], [4], [5]]
 
 
-def test_clusters_match_one_merge_at_a_time(spark):
+def test_clusters_match_one_merge_at_a_time(spark, task_clusters):
     rng = np.random.default_rng(4)
     pairs = {(a, b): float(rng.random()) for a in range(10) for b in range(a + 1, 10) if rng.random() < 0.7}
     for count, linkage in ((3, "complete"), (4, "single")):
@@ -210,7 +216,7 @@ def test_precision_and_recall_by_hand(spark):
     """Two users can be evaluated; one gets one of two recommendations right, the other none."""
     rows = [(1, i, 1.0) for i in range(4)] + [(2, i, 1.0) for i in range(4)] + [(3, 0, 1.0)]
     recommended = spark.createDataFrame([(1, 0, 0.9), (1, 8, 0.8), (2, 8, 0.9), (2, 9, 0.8)], "user_id bigint, item_id bigint, score double")
-    got = E.precision_recall_at_n(lambda train, targets, n: recommended, spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"), 2).first()
+    got = E.precision_recall(lambda train, targets, n: recommended, *E.hide_best(spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"))).first()
     assert tuple(got) == (0.25, 0.25, 2)
 
 
