@@ -37,9 +37,9 @@ def co_ratings(prefs: DataFrame, axis: str, value: str = "rating") -> DataFrame:
     return salted_join(left, right, [key], spread=["a"]).filter(F.col("a") < F.col("b"))
 
 
-def pair_moments(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+def pair_moments(pairs: DataFrame) -> DataFrame:
     """Per (a, b): overlap k and the sums needed by every similarity."""
-    X, Y = F.col(x), F.col(y)
+    X, Y = F.col("x"), F.col("y")
     return pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum(X).alias("sx"), F.sum(Y).alias("sy"),
@@ -81,16 +81,22 @@ def loglikelihood_ratio(k: Column, na: Column, nb: Column, t: Column) -> Column:
     return F.greatest(g2, F.lit(0.0))
 
 
-def average_ranks(pairs: DataFrame, value: str, out: str) -> DataFrame:
-    """Average rank of each distinct ``value`` within its (a, b) overlap, ties averaged.
+def rank_moments(pairs: DataFrame) -> DataFrame:
+    """``pair_moments`` of average ranks within each overlap, ties averaged.
 
-    Ranks come from per-value counts, so the window only orders the distinct values of a
-    pair, never its raw rows.
+    Co-ratings are counted per (a, b, x, y) first; ranks follow from the counts' running sums,
+    so only distinct pairs of values are shuffled and ordered again.
     """
-    counts = pairs.groupBy("a", "b", value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("a", "b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_c").over(w), F.lit(0))
-    return counts.select("a", "b", value, (before + (F.col("_c") + 1) / 2.0).alias(out))
+    counts = pairs.groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+
+    def rank(value: str) -> Column:
+        up_to = F.sum("n").over(Window.partitionBy("a", "b").orderBy(value))
+        return up_to - (F.sum("n").over(Window.partitionBy("a", "b", value)) - 1) / 2.0
+
+    n, X, Y = F.col("n"), F.col("rx"), F.col("ry")
+    return counts.select("a", "b", "n", rank("x").alias("rx"), rank("y").alias("ry")).groupBy("a", "b").agg(
+        F.sum(n).alias("k"), F.sum(n * X).alias("sx"), F.sum(n * Y).alias("sy"),
+        F.sum(n * X * X).alias("sxx"), F.sum(n * Y * Y).alias("syy"), F.sum(n * X * Y).alias("sxy"))
 
 
 def similarity(prefs: DataFrame, method: str, axis: str = "item", pairs: DataFrame | None = None) -> DataFrame:
@@ -106,13 +112,7 @@ def similarity(prefs: DataFrame, method: str, axis: str = "item", pairs: DataFra
     if pairs is not None and method != "cityblock":
         raise ValueError(f"{method} similarity is undefined for pairs without a shared key")
     shared = co_ratings(prefs, axis)
-    if method == "spearman":
-        rx = average_ranks(shared, "x", "rx")
-        ry = average_ranks(shared, "y", "ry")
-        ranked = shared.join(rx, ["a", "b", "x"]).join(ry, ["a", "b", "y"])
-        m = pair_moments(ranked, "rx", "ry")
-    else:
-        m = pair_moments(shared)
+    m = rank_moments(shared) if method == "spearman" else pair_moments(shared)
     if pairs is not None:
         apart = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter(F.col("a") < F.col("b")).distinct()
         m = m.select("a", "b", "k").unionByName(apart.join(m, ["a", "b"], "left_anti").withColumn("k", F.lit(0)))

@@ -220,7 +220,7 @@ def test_precision_and_recall_by_hand(spark):
     assert tuple(got) == (0.25, 0.25, 2)
 
 
-def test_als_tiers_match_scoring_every_pair(spark, sf001):
+def test_als_lists_match_scoring_every_pair(spark, sf001, monkeypatch):
     from footfall.operators.neighbours import top_n
     p = rated(spark, sf001).cache()
     model, users, items = FZ.als_model(p, 10, 0.05, 10, 42)
@@ -229,7 +229,8 @@ def test_als_tiers_match_scoring_every_pair(spark, sf001):
         "user_id", "item_id", F.col("prediction").cast("double").alias("score"))
     want = top_n(full.join(p.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"),
                  "user_id", "item_id", "score", 5)
-    recs = FZ.als_scores(p, None, n=5, base=2)
+    monkeypatch.setattr(FZ, "BLOCK_ITEMS", 16)
+    recs = FZ.als_scores(p, None, n=5)
     got = top_n(recs.join(p.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"),
                 "user_id", "item_id", "score", 5)
     assert {(r.user_id, r["rank"]): r.item_id for r in got.collect()} == \
