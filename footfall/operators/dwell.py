@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+OUTCOMES = ("KEPT", "LINESKIP", "OUTOFTIMESKIP", "TIMESKIP")
 
 
 def parse_cuts(cuts: str) -> list[int]:
@@ -85,9 +86,15 @@ def commuter_flows(sightings: DataFrame, cuts: str, home: str, work: str) -> Dat
             .groupBy("home_area", "work_area").agg(F.count(F.lit(1)).alias("subscribers")))
 
 
-def kept_sightings(sightings: DataFrame, date: str, cuts: str) -> DataFrame:
-    """Kept sightings, one per (imsi, slot, second): the greatest cell in code-point order."""
-    kept = classify_sightings(sightings, date, cuts).filter(F.col("reason") == "KEPT")
+def kept_sightings(sightings: DataFrame, date: str, cuts: str, outcomes: Observation | None = None) -> DataFrame:
+    """Kept sightings, one per (imsi, slot, second): the greatest cell in code-point order.
+
+    ``outcomes`` observes the lines per outcome while they pass.
+    """
+    lines = classify_sightings(sightings, date, cuts)
+    if outcomes is not None:
+        lines = lines.observe(outcomes, *[F.count_if(F.col("reason") == r).alias(r) for r in OUTCOMES])
+    kept = lines.filter(F.col("reason") == "KEPT")
     return (kept.groupBy("imsi", "slot", "ts")
             .agg(F.max("cell").alias("cell"), F.max("slot_end").alias("slot_end")))
 
@@ -108,9 +115,10 @@ def dwell_seconds(stays: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
             .groupBy("imsi", "cell", "slot").agg(F.sum("stay_seconds").alias("seconds")))
 
 
-def dwell_time(sightings: DataFrame, date: str, cuts: str, max_gap_minutes: int = 60) -> DataFrame:
-    """Minutes per (imsi, cell, slot) for one day."""
-    secs = dwell_seconds(stay_intervals(kept_sightings(sightings, date, cuts)), max_gap_minutes)
+def dwell_time(sightings: DataFrame, date: str, cuts: str, max_gap_minutes: int = 60,
+               outcomes: Observation | None = None) -> DataFrame:
+    """Minutes per (imsi, cell, slot) for one day; ``outcomes`` observes the lines per outcome."""
+    secs = dwell_seconds(stay_intervals(kept_sightings(sightings, date, cuts, outcomes)), max_gap_minutes)
     return secs.select("imsi", "cell", "slot", (F.col("seconds") / 60.0).alias("minutes"))
 
 

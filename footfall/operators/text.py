@@ -12,11 +12,12 @@ it is read, without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -77,6 +78,10 @@ def term_counts(tokens: DataFrame, gram_size: int = 1) -> DataFrame:
     return grams.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+#: Term counts of a naive Bayes model that is sent to every executor, some hundred megabytes at most.
+BROADCAST_TERMS = 2_000_000
+
+
 class BayesModel:
     """Naive Bayes counts as tables: ``terms`` (label, term, n), ``totals`` (label, n) and the
     vocabulary size ``V`` as a one-row table ``vocabulary`` (v)."""
@@ -114,26 +119,28 @@ def classify_bayes(features: DataFrame, docs: DataFrame, model: BayesModel, comp
     Multinomial: the label maximising ``sum tf * ln((n(c,t) + a) / (n(c) + a V))``.
     Complement: the label minimising ``sum tf * ln((n(not c,t) + a) / (n(not c) + a V))``.
     Only terms known to the model count; ties go to the smaller label; a document with no
-    known term gets ``default``.  Every known term is scored against every label: a
-    per-term map of label counts is joined once and the (small) label list is expanded per
-    row, so no documents x labels product is formed separately.
+    known term gets ``default``.  A model of up to BROADCAST_TERMS counts is sent to every
+    executor once, as one vector of weights per term, and documents are classified where they
+    are read; a larger one is joined by term.
     """
+    totals, v = sorted(model.totals.select("label", "n").collect()), model.vocabulary.first()[0]
+    if not totals:
+        return docs.select("doc_id", "key", F.lit(default).alias("label"))
+    grand = sum(n for _, n in totals)
     per_term = model.terms.groupBy("term").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"), F.sum("n").alias("n_t"))
-    grand = model.totals.select(F.sum("n")).scalar()
-    v = model.vocabulary.select(F.first("v")).scalar()
-    labels = model.totals.select(F.sort_array(F.collect_list(F.struct("label", "n")))).scalar()
-    known = features.join(per_term, "term")
-    rows = known.select("doc_id", "tf", "by_label", "n_t", F.explode(labels).alias("c"))
-    n_ct = F.coalesce(F.col("by_label")[F.col("c.label")], F.lit(0)).cast("double")
-    if complement:
-        num = F.col("n_t") - n_ct + alpha
-        den = F.lit(grand) - F.col("c.n") + alpha * v
-    else:
-        num = n_ct + alpha
-        den = F.col("c.n") + alpha * v
-    contrib = F.col("tf") * (F.ln(num) - F.ln(den.cast("double")))
-    scores = rows.groupBy("doc_id", F.col("c.label").alias("label")).agg(F.sum(contrib).alias("score"))
+
+    def weight(label: str, n: int) -> Column:
+        n_ct = F.coalesce(F.col("by_label")[label], F.lit(0)).cast("double")
+        if complement:
+            return F.ln(F.col("n_t") - n_ct + alpha) - math.log(grand - n + alpha * v)
+        return F.ln(n_ct + alpha) - math.log(n + alpha * v)
+
+    weights = per_term.select("term", F.array(*[F.struct(F.lit(label).alias("label"), weight(label, n).alias("w")) for label, n in totals]).alias("weights"))
+    if model.terms.count() <= BROADCAST_TERMS:
+        weights = F.broadcast(weights)
+    rows = features.join(weights, "term").select("doc_id", "tf", F.inline("weights"))
+    scores = rows.groupBy("doc_id", "label").agg(F.sum(F.col("tf") * F.col("w")).alias("score"))
     order = F.struct(F.col("score"), F.col("label")) if complement else F.struct(-F.col("score"), F.col("label"))
     best = scores.groupBy("doc_id").agg(F.min_by("label", order).alias("label"))
     return (docs.select("doc_id", "key").join(best, "doc_id", "left")

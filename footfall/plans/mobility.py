@@ -7,7 +7,7 @@ The dwell job takes a date and a cut list as arguments; the defaults are the day
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import dwell as D
@@ -66,11 +66,12 @@ def commuter_flows(spark: SparkSession, root: str, cuts: str = CUTS, home: str =
 
 
 def run_dwell(spark: SparkSession, root: str, out: str, date: str, cuts: str) -> DataFrame:
-    """Write ``imsi|cell|slot|minutes`` lines (failing on existing output) and return the
-    reject counts observed for the same run."""
-    dwell = cell_dwell_report(spark, root, date, cuts)
+    """Write ``imsi|cell|slot|minutes`` lines (failing on existing output) and return the lines
+    per outcome, counted while they were written."""
+    outcomes = Observation("outcomes")
+    dwell = D.dwell_time(sightings(spark, root), date, cuts, outcomes=outcomes)
     sinks.write_lines(sinks.joined_lines(dwell, ["imsi", "cell", "slot", "minutes"], "|"), out)
-    return sighting_rejects(spark, root, date, cuts)
+    return spark.createDataFrame([(reason, n) for reason, n in outcomes.get.items() if n], "reason string, n bigint")
 
 
 # Expected-result SQL (DuckDB) for the dwell family; SIGHTINGS_SQL parses and classifies lines.

@@ -51,8 +51,13 @@ def item_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cooccurrence_recommendation_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Co-occurrence scores of every reachable item for every user (rated items included)."""
-    return CO.cooccurrence_scores(stored(rated(spark, root), "ratings"))
+    """Co-occurrence scores of every reachable item for every user (rated items included).
+
+    One vector is built for each user and keyed by item again, which feeds both the counts and
+    the scores.
+    """
+    vectors = CO.user_vectors(rated(spark, root))
+    return CO.cooccurrence_scores(stored(CO.item_postings(vectors), "item-postings"))
 
 
 def cooccurrence_top3(spark: SparkSession, root: str) -> DataFrame:

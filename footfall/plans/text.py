@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import text as T
-from footfall.session import checkpoint_dir, read_table, spread
+from footfall.session import read_table, spread, stored
 from footfall.sources import sinks
 from footfall.sources.corpus import clean_lexicon, decode_documents
 
@@ -49,9 +49,9 @@ def train_category_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classify(spark: SparkSession, root: str, complement: bool) -> DataFrame:
-    tokens = corpus_tokenize(spark, root)
+    tokens = stored(corpus_tokenize(spark, root), "tokens")
     features = T.term_counts(tokens, 1)
-    model = T.train_bayes(features, _labels(spark, root))
+    model = T.BayesModel(stored(T.train_bayes(features, _labels(spark, root)).terms, "category-model"))
     return T.classify_bayes(features, tokens.select("doc_id", "key"), model, complement=complement)
 
 
@@ -81,11 +81,10 @@ def category_model_evaluation(spark: SparkSession, root: str, trained: float = T
     content = read_table(spark, root, "corpus")
     draw = F.conv(F.substring(F.md5("content"), 1, 8), 16, 10).cast("bigint")
     trains = content.select(F.col("path").alias("doc_id"), (draw < int(trained * 2**32)).alias("trains"))
-    checkpoint_dir(spark)
-    tokens = corpus_tokenize(spark, root).join(trains, "doc_id").checkpoint()
+    tokens = stored(corpus_tokenize(spark, root).join(trains, "doc_id"), "tokens")
     labels = _labels(spark, root).dropna().distinct().join(tokens.select("doc_id", "trains"), "doc_id")
     features = T.term_counts(tokens, 1)
-    model = T.train_bayes(features, labels.filter("trains"))
+    model = T.BayesModel(stored(T.train_bayes(features, labels.filter("trains")).terms, "category-model"))
     tests = labels.filter(~F.col("trains"))
     unseen = tokens.join(tests, "doc_id", "left_semi")
     predicted = T.classify_bayes(features.join(unseen, "doc_id", "left_semi"), unseen.select("doc_id", "key"), model, complement=True)

@@ -27,7 +27,7 @@ def test_dwell_lines_and_rejects(spark, sf0001):
     parts = [r.value.split("|") for r in spark.read.text(out).collect()]
     assert all(len(p) == 4 for p in parts)
     assert len(parts) == mobility.cell_dwell_report(spark, sf0001).count()
-    assert sum(r.n for r in rejects.collect()) == spark.read.parquet(f"{sf0001}/cell_records.parquet").count()
+    assert sorted(rejects.collect()) == sorted(mobility.sighting_rejects(spark, sf0001).collect())
 
 
 def test_cooccurrence_output_replaces(spark, sf0001):
