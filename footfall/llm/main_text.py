@@ -43,16 +43,18 @@ NOT_CONTENT_WORDS = set("""ad ads advert adverts advertisement advertising spons
     copyright disclaimer""".split())
 FRAME_WORDS = set("""site page global top bottom left right upper lower primary secondary inner outer box bar container wrapper wrap area block
     list item items section group panel unit slot row column col line link links icon icons button buttons header title heading posts articles
-    stories form window x""".split())
+    stories form window x main""".split())
+#: Readers' comments are never part of the article, whoever else the name mentions.
+COMMENT_WORDS = set("comment comments disqus respond replies".split())
+COMMENT_FRAME = FRAME_WORDS | set("user users reader readers visitor visitors post article entry blog content".split())
+#: In an article these are taken at their word only if most of the text is links: a table of dishes is a menu, too.
+LINK_WORDS = set("menu nav navbar navigation breadcrumb breadcrumbs topbar toolbar pagination pager".split())
 CONTENT_WORDS = set("content article post entry story main body text has with without no".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-#: How far behind an element's tag its own heading may end.
-HEADING_WITHIN = 4000
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HEADING = re.compile(r"(?:\s*+<(?!h[1-6]\b)[^>]*+>)*+\s*+<h([1-6])\b[^>]*+>(.*?)</h\1", re.S | re.I)
 _SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*$""")
 _PUNCTUATION = re.compile(r"[,.;:!?。，、；：！？]")
 
@@ -63,25 +65,34 @@ class Page:
     def __init__(self, html: str):
         self.tag, self.parent, self.path, self.dropped = [""], [0], [0], [False]
         self.blocks: list[tuple[int, str]] = []
+        #: Elements whose name may mislead, with the name; their text tells once it is known.
+        self._doubtful: dict[int, str] = {}
+        self._links, self._linked = [], 0
         self._paths: dict[tuple[int, str], int] = {}
         self._open, self._opened, self._said = [0], {}, []
         at = 0
         while m := _MARKUP.search(html, at):
-            self._said.append(html[at:m.start()])
+            self._say(html[at:m.start()])
             at = m.end()
             if not (tag := (m[2] or "").lower()):
                 continue
             if m[1]:
                 self._close(tag)
             else:
-                self._start(tag, m[3], html, at)
+                self._start(tag, m[3])
                 if tag in RAW:
                     end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
                     at = end.start() if end else len(html)
-        self._said.append(html[at:])
+        self._say(html[at:])
         self._end_block()
+        self._settle_doubts()
 
-    def _start(self, tag: str, attributes: str, html: str, at: int) -> None:
+    def _say(self, text: str) -> None:
+        self._said.append(text)
+        if self._opened.get("a"):
+            self._linked += len(text.strip())
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE and tag != "br":
             self._end_block()
             self._close_before(CLOSES.get(tag, set()) | {"p"})
@@ -94,15 +105,19 @@ class Page:
         self.parent.append(above)
         key = self.path[above], tag
         self.path.append(self.path[above] if tag in INLINE else self._paths.setdefault(key, len(self._paths) + 1))
-        self.dropped.append(self.dropped[above] or self._is_other(tag, attributes, html, at))
+        self.dropped.append(self.dropped[above] or self._is_other(tag, attributes))
         if self.dropped[-1] and not self.dropped[above]:
             self._end_block()
         self._open.append(len(self.tag) - 1)
         self._opened[tag] = self._opened.get(tag, 0) + 1
 
-    def _is_other(self, tag: str, attributes: str, html: str, at: int) -> bool:
-        """Whether the tag, role or names of an element that begins at ``at`` say that it isn't part of the article."""
-        if tag in NOT_CONTENT or tag == "header" and not (self._opened.get("article") or self._opened.get("main")):
+    def _is_other(self, tag: str, attributes: str) -> bool:
+        """Whether the tag, role or names of an element that begins say that it isn't part of the article.
+
+        Where a name may mislead, the element is kept in doubt until all its text is known.
+        """
+        inside = bool(self._opened.get("article") or self._opened.get("main"))
+        if tag in NOT_CONTENT or tag == "header" and not inside:
             return True
         if tag in ("html", "body", "main") or "=" not in attributes:
             return False
@@ -113,18 +128,51 @@ class Page:
                     return True
                 continue
             words = [[w.lower() for w in _WORDS.findall(name)] for name in names.split()]
-            if any(NOT_CONTENT_WORDS.intersection(w) and (NOT_CONTENT_WORDS | FRAME_WORDS).issuperset(w) for w in words) and not any(CONTENT_WORDS.issuperset(w) for w in words if w):
-                if kind.lower() == "class" or not self._named_by_heading(tag, names, html, at):
+            of_id = kind.lower() == "id"
+            if of_id and (tag in HEADINGS or any(self._opened.get(h) for h in HEADINGS)):
+                continue  # made from the heading
+            if any(COMMENT_WORDS.intersection(w) and (COMMENT_WORDS | COMMENT_FRAME).issuperset(w) for w in words):
+                return True
+            other = [w for w in words if NOT_CONTENT_WORDS.intersection(w) and (NOT_CONTENT_WORDS | FRAME_WORDS).issuperset(w)]
+            if other and not any(CONTENT_WORDS.issuperset(w) for w in words if w):
+                if tag in INLINE or not (of_id or inside and all((LINK_WORDS | {"banner"}).intersection(w) for w in other)):
                     return True
+                self._doubtful[len(self.tag) - 1] = names
         return False
 
-    def _named_by_heading(self, tag: str, name: str, html: str, at: int) -> bool:
-        """Whether an id may come from a heading: the element is one, lies in one, or begins with one of that name."""
-        if tag in HEADINGS or any(self._opened.get(h) for h in HEADINGS):
-            return True
-        heading = _HEADING.match(html, at, at + HEADING_WITHIN)
-        said = _letters(unescape(re.sub(r"<[^>]*>", "", heading[2]))) if heading else ""
-        return bool(said) and said in (_letters(name), _letters(name).rstrip("0123456789"))
+    def _settle_doubts(self) -> None:
+        """Drop the doubtful elements whose text bears out their name.
+
+        An element is kept if it begins with a heading of that name, as generated ids do; in an
+        article also if it holds the title, or bears the name of a menu and isn't mostly links.
+        """
+        if not self._doubtful:
+            return
+        inside, nearest = [False] * len(self.tag), [0] * len(self.tag)  # the innermost doubtful element about each
+        for element, above in enumerate(self.parent):
+            inside[element] = self.tag[element] in ("article", "main") or inside[above]
+            nearest[element] = element if element in self._doubtful else nearest[above]
+        size, links, title = ([0] * len(self.tag) for _ in range(3))
+        first = [len(self.blocks)] * len(self.tag)
+        for i, (element, text) in enumerate(self.blocks):
+            holder = nearest[element]
+            size[holder] += len(text)
+            links[holder] += self._links[i]
+            title[holder] |= self.tag[self._block_element(element)] == "h1"
+            first[holder] = min(first[holder], i)
+        other = set()
+        for element in sorted(self._doubtful, reverse=True):
+            holder, name = nearest[self.parent[element]], self._doubtful[element]
+            for part in (size, links):
+                part[holder] += part[element]
+            title[holder], first[holder] = title[holder] | title[element], min(first[holder], first[element])
+            begins, text = self.blocks[first[element]] if first[element] < len(self.blocks) else (0, "")
+            named = self._is_heading(begins) and _letters(text) in (_letters(name), _letters(name).rstrip("0123456789")) and _letters(text)
+            of_links = LINK_WORDS.intersection(w.lower() for w in _WORDS.findall(name))
+            if not (named or inside[element] and (title[element] or of_links and 2 * links[element] < size[element])):
+                other.add(element)
+        gone = self._inside(other) if self.blocks else []
+        self.blocks = [b for b, g in zip(self.blocks, gone) if not g]
 
     def _close_before(self, tags: set[str]) -> None:
         for element in reversed(self._open[1:]):
@@ -151,6 +199,8 @@ class Page:
         self._said = []
         if text and not self.dropped[self._open[-1]]:
             self.blocks.append((self._open[-1], text))
+            self._links.append(self._linked)
+        self._linked = 0
 
     def well_scored(self) -> np.ndarray:
         """Whether the fused length and punctuation ratio of a block's tag path reaches the threshold, both smoothed over the page and as it is."""

@@ -36,6 +36,22 @@ def test_names_made_from_headings_drop_nothing():
     assert main_text(html) == "\n".join(["Web forms", "Related work", PROSE, "Pagination ¶", PROSE, "Login and sharing", PROSE, "Comments", PROSE])
 
 
+def test_comments_go_whatever_they_are_called():
+    for name in ('id="comments"', 'id="user-comments"', 'class="post-comments"', 'class="reader-comments"', 'class="comments content"', 'id="comments" class="wrap"'):
+        comments = f"<section {name}><h2>Comments</h2><p>{PROSE}</p></section>"
+        assert main_text(page(f"<article><h1>T</h1><p>{PROSE}</p>{comments}</article>")) == f"T\n{PROSE}", name
+        assert main_text(page(f"<article><h1>T</h1><p>{PROSE}</p></article>{comments}")) == f"T\n{PROSE}", name
+
+
+def test_names_that_mislead_in_an_article():
+    menu = '<ul class="main-menu"><li><a href="/">Home</a></li><li><a href="/b">Books</a></li></ul>'
+    assert main_text(page(f"{menu}<div><h1>T</h1><p>{PROSE}</p><p>{PROSE}</p></div>")) == f"T\n{PROSE}\n{PROSE}"
+    dishes = '<table class="menu"><tr><td>Soup</td><td>4</td></tr></table>'
+    assert main_text(page(f'<article><div class="banner"><h1>T</h1></div><p>{PROSE}</p>{dishes}{menu}<div class="banner"><p>{PROSE}</p></div></article>')) == f"T\n{PROSE}\nSoup\n4"
+    late = f'<section id="cookies"><!-- {"x" * 9000} --><h2>Cookies</h2><p>{PROSE}</p></section>'
+    assert main_text(page(f"<article><h1>T</h1>{late}</article>")) == f"T\nCookies\n{PROSE}"
+
+
 def test_parts_beside_the_longest_element():
     long = " ".join([PROSE] * 8)
     entry = f'<div class="entry">{f"<p>{long}</p>" * 6}</div>'
