@@ -36,12 +36,12 @@ def subwords(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     raw = f" {text or ''} ".lower().encode("utf-8", "replace")
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for at in range(0, len(raw), CHUNK):  # very long texts need no more memory than one chunk
-        codes = _LETTER[np.frombuffer(raw[at:at + CHUNK], np.uint8)]
+        codes = _LETTER[np.frombuffer(raw[at:at + CHUNK + max(SUBWORD_BYTES) - 1], np.uint8)]  # with subwords that begin in it
         value, hashed = codes, []
         for size in range(2, max(SUBWORD_BYTES) + 1):
             value = value[:-1] * np.uint32(257) + codes[size - 1:]
             if size in SUBWORD_BYTES:
-                hashed.append((value + np.uint32(size)) * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS))
+                hashed.append((value[:CHUNK] + np.uint32(size)) * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS))
         counts += np.bincount(np.concatenate(hashed), minlength=len(counts))
     buckets = np.flatnonzero(counts)
     return buckets, counts[buckets] / max(1, counts.sum())

@@ -116,6 +116,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = M
     ends = budgets(_placed(docs), weights, max_epochs).select(F.col("source").alias("_s"), "epochs", "last_key", "last_words", "last_size")
     within = (F.col("_key") < F.col("last_key")) | (F.col("_key") == F.col("last_key")) & (2 * F.col("last_words") >= F.col("last_size"))
     copies = F.col("epochs") + F.when(within, 1).otherwise(0)
-    return (docs.withColumn("_key", _key()).join(ends, docs["source"].eqNullSafe(F.col("_s")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-            .select(*(docs[c] for c in docs.columns)))
+    return (docs.select(_key().alias("_key"), F.col("source").alias("_source"), F.struct("*").alias("row"))
+            .join(ends, F.col("_source").eqNullSafe(F.col("_s")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from footfall.operators.components import connected_components
+from footfall.llm.components import connected_components
 from footfall.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -98,14 +98,14 @@ def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: in
     in groups where no document has one.
     """
     checkpoint_dir(docs.sparkSession)
-    content = F.xxhash64("text")
-    prints = fingerprints(docs.select("doc_id", content.alias("_content"), "text"), shingle_words=shingle_words).checkpoint()
+    # two hashes name a row; rows are then brought together by them once, to be picked and to drop repeats
+    key = F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64("text", F.lit("row"), "doc_id").alias("b"))
+    prints = fingerprints(docs.select("doc_id", key.alias("key"), "text"), shingle_words=shingle_words).checkpoint()
     firsts = (prints.join(group_names(prints, max_bits), "fingerprint")
               .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("group").agg(F.min("component_id").alias("_id"), F.min("_content").alias("_kept")))
-    kept = docs.withColumn("_content", content).join(
-        firsts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_content"]).select(docs.columns)
+              .groupBy("group").agg(F.min("key").alias("key")).select("key"))
+    kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, node_rows: int = NODE_ROWS) -> DataFrame:

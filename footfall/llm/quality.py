@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from footfall.llm.columns import free_name
 from footfall.llm.samples import labelled_texts
+from footfall.session import stored
 
-SAMPLE_DOCUMENTS = 6000
+#: Labelled documents to learn from, and about how many bytes of text they may have together.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 6000, 100_000_000
 PASSAGE_BYTES = 1000
-SAMPLE_PASSAGES = 64
 KEEP_SCORE = 0.3
 HIDDEN, ATTENTION, STEPS, BATCH, RATE = 32, 16, 2000, 32, 0.004
 PASSAGES_AT_ONCE = 4096
@@ -111,20 +113,23 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Atten
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> AttentionModel:
-    """Fit on a sample of about ``most`` labelled documents at most.
+    """Fit on all passages of about ``most`` labelled documents, or fewer if these are so long that
+    they exceed SAMPLE_BYTES together.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and a 0/1 label; nulls are left out.  Of a
-    sampled document with over SAMPLE_PASSAGES passages, so many are taken, evenly spread.
+    ``docs`` has doc_id and text, ``labels`` doc_id and a 0/1 label; nulls are left out.
     Without any labelled row every text scores near one half.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [encode_passages(t.as_py()) for t in batch.column("text")]
-            rows = [x if len(x) <= SAMPLE_PASSAGES else x[np.linspace(0, len(x) - 1, SAMPLE_PASSAGES).astype(int)] for x in rows]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.string()), batch.column("label").cast(pa.float64()), pa.array([x.tobytes() for x in rows], pa.binary())],
                                              ["id", "label", "passages"])
 
-    sample = labelled_texts(docs, labels, most).mapInArrow(run, "id string, label double, passages binary").collect()
+    texts = stored(labelled_texts(docs, labels, most), "quality-sample")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > SAMPLE_BYTES:
+        texts = labelled_texts(docs, labels, max(1, most * SAMPLE_BYTES // size))
+    sample = texts.mapInArrow(run, "id string, label double, passages binary").collect()
     sample.sort()
     return fit([np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in sample], np.array([r.label for r in sample]))
 
@@ -155,7 +160,8 @@ def score(docs: DataFrame, model: AttentionModel, into: str = "score") -> DataFr
 
 def keep_good(docs: DataFrame, model: AttentionModel, least: float = KEEP_SCORE) -> DataFrame:
     """The rows whose text scores ``least`` or more, columns unchanged."""
-    return score(docs, model, "_quality").filter(F.col("_quality") >= least).drop("_quality")
+    name = free_name(docs, "quality_score")
+    return score(docs, model, name).filter(F.col(name) >= least).drop(name)
 
 
 def _starts(documents: list[np.ndarray]) -> np.ndarray:

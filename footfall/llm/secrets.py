@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.llm.columns import free_name
 from footfall.session import checkpoint_dir
 
 EXAMPLE_OWNERS = 5
@@ -43,6 +44,9 @@ BASE_KINDS = [kind for kind, *_ in BASE]
 PLACEHOLDER_WORDS = set(b"""a an the my your our some this that is goes here change changeme me replace insert enter add put with example sample dummy fake
     test placeholder todo none null nil undefined true false redacted removed hidden masked empty default value string user username name password passwd
     pass secret token api apikey key access auth client foo bar baz""".split())
+#: Words that make a long hexadecimal number a credential if they stand shortly before it; others are checksums and commits.
+_CREDENTIAL = re.compile(rb"(?:password|passwd|secret|token|api[ _-]?key|private[ _-]?key|access[ _-]?key|credential|auth|bearer)[^\r\n]{0,24}\Z", _LETTERS)
+CREDENTIAL_WITHIN = 48
 #: Code that says where a value is kept instead of the value.
 _REFERENCE = re.compile(rb"(?:os|process|env|self|this|config|settings|request|req|args|options|params)\.[A-Za-z_.]+")
 _WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,18 +68,18 @@ def find(text: str | None) -> list[tuple]:
             for m in pattern.finditer(raw):
                 value = m[group]
                 if len(value) >= least:
-                    found.append((m.start(), rank, (kind, m.start(), m.end(), m.start(group), xxhash.xxh64_intdigest(value) - (1 << 63), is_plausible(kind, value))))
+                    found.append((m.start(), rank, (kind, m.start(), m.end(), m.start(group), xxhash.xxh64_intdigest(value) - (1 << 63), is_plausible(kind, value, raw[max(0, m.start() - CREDENTIAL_WITHIN):m.start()]))))
     return [span for *_, span in sorted(found)]
 
 
-def is_plausible(kind: str, value: bytes) -> bool:
-    """Whether a value may be a real secret, as far as it shows by itself.
+def is_plausible(kind: str, value: bytes, before: bytes = b"") -> bool:
+    """Whether a value may be a real secret, as far as it and the text right before it show.
 
-    Hexadecimal numbers must look generated.  Passwords needn't, and keys with a format of their
+    Hexadecimal numbers must look generated and be called a credential.  Passwords needn't, and keys with a format of their
     own have proved enough by it; of these only placeholders are ruled out.
     """
     if kind == "hex":
-        return len(set(value)) >= 8 and any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
+        return bool(_CREDENTIAL.search(before)) and len(set(value)) >= 8 and any(48 <= c < 58 for c in value) and any(c >= 65 for c in value)
     if kind != "assign":
         return len(set(value[8:])) > 2  # the first characters may belong to the format
     made_up = not any(48 <= c < 58 for c in value) and PLACEHOLDER_WORDS.issuperset(w.lower() for w in _WORD.findall(value))
@@ -105,8 +109,9 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", exa
 
     marked = kept.mapInArrow(run, StructType([*kept.schema, *StructType.fromDDL(f"{into} {_SPANS}")]))
     # few texts have candidates; only those are written, numbered and joined
-    some = marked.filter(F.size(into) > 0).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    spans = some.select("_row", F.col(owner).alias("_owner"), F.col(repository).alias("_repository"), F.explode(into).alias("span"))
+    row = free_name(marked, "row")
+    some = marked.filter(F.size(into) > 0).withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    spans = some.select(F.col(row).alias("_row"), F.col(owner).alias("_owner"), F.col(repository).alias("_repository"), F.explode(into).alias("span"))
     held = (spans.groupBy(F.col("span.value").alias("value"), "_owner", "_repository").agg(F.lit(1))
             .groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
@@ -115,8 +120,8 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", exa
     order = {kind: i for i, (kind, *_) in enumerate(chain(BASE, FURTHER))}
     rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
     whole = (judged.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct(F.col("span.start"), rank[F.col("span.kind")], "span"))).alias("_spans"))
-             .select("_row", F.transform("_spans", lambda s: s["span"]).alias(into)))
-    with_spans = some.drop(into).join(whole, "_row").select(names)
+             .select(F.col("_row").alias(row), F.transform("_spans", lambda s: s["span"]).alias(into)))
+    with_spans = some.drop(into).join(whole, row).select(names)
     without = marked.filter(F.size(into) == 0).withColumn(into, F.array().cast(with_spans.schema[into].dataType))
     return without.unionByName(with_spans)
 
@@ -133,12 +138,14 @@ def written(spans: Column) -> Column:
 
 def mask_live(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Replace the values of live secrets by a mark; copied examples, rows and columns stay."""
-    found = scan(docs, owner, repository, into="_spans_found")
-    live = F.array_sort(F.array_distinct(F.transform(F.filter("_spans_found", lambda s: s["live"]), lambda s: F.struct(s["value_start"].alias("a"), s["end"].alias("b")))))
+    spans, built = free_name(docs, "found_spans"), free_name(docs, "built_text")
+    found = scan(docs, owner, repository, into=spans)
+    live = F.array_sort(F.array_distinct(F.transform(F.filter(spans, lambda s: s["live"]), lambda s: F.struct(s["value_start"].alias("a"), s["end"].alias("b")))))
     # the text is built from the end of the last value on; a value that starts inside another is already gone
     done = F.aggregate(live, F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at")), lambda acc, s: F.when(s["a"] < acc["at"], F.struct(
         acc["text"].alias("text"), F.greatest(acc["at"], s["b"]).alias("at"))).otherwise(F.struct(
             F.concat(acc["text"], F.substring(F.col("text"), (acc["at"] + 1).cast("int"), (s["a"] - acc["at"]).cast("int")), F.lit(MASK)).alias("text"), s["b"].alias("at"))))
-    masked = found.withColumn("_done", done).withColumn("text", F.when(F.col("_done.at") == 0, F.col("text")).otherwise(
-        F.concat("_done.text", F.substring(F.col("text"), (F.col("_done.at") + 1).cast("int"), F.length("text")))))
+    end = F.col(built)["at"]
+    masked = found.withColumn(built, done).withColumn("text", F.when(end == 0, F.col("text")).otherwise(
+        F.concat(F.col(built)["text"], F.substring(F.col("text"), (end + 1).cast("int"), F.length("text")))))
     return masked.select(docs.columns)

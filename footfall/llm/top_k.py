@@ -9,6 +9,9 @@ left can reach the k-th score found.
 
 from __future__ import annotations
 
+from heapq import nlargest
+from operator import mul
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,19 +28,22 @@ CANDIDATE_ROWS = 8192
 FIRST_CHUNK = 256
 #: Sums of squares up to here are exact in double precision.
 EXACT = 2.0**52
+LONGEST = (1 << 63) - 1
 
 
 def largest_products(queries: DataFrame, vectors: DataFrame, k: int = K, scale: int = SCALE) -> DataFrame:
     """The ``k`` vectors with the largest integer inner product for every query, without its own row.
 
     Both tables have vec_id and embedding; a component x counts as floor(scale * x).  Null
-    vectors, and those with null or non-finite components, take no part, nor do vectors so long
-    that their square exceeds 2**52, whose products would not be exact.  A shorter vector
-    counts as ending in zeros, and rows repeated under one vec_id count once.  Returns
+    vectors, and those with null or non-finite components, take no part.  A shorter vector
+    counts as ending in zeros, and rows repeated under one vec_id count once.  The few vectors
+    so long that their square exceeds 2**52 would blur all bounds; their products are taken in
+    full, as exact integers, and one beyond a long integer counts as the last of these.  Returns
     query_id, rank from 1, vec_id and score; ties go to the smaller vec_id.
     """
     checkpoint_dir(vectors.sparkSession)
-    given, asked = _whole_numbers(vectors, scale).checkpoint(), _whole_numbers(queries, scale).checkpoint()
+    all_given, all_asked = _whole_numbers(vectors, scale).checkpoint(), _whole_numbers(queries, scale).checkpoint()
+    given, asked = (t.filter(F.col("_square") <= EXACT) for t in (all_given, all_asked))
     most = given.agg(F.max("_square")).first()[0] or 0.0
     chosen = [r.embedding for r in given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
     pivots = np.zeros((len(chosen), max(map(len, chosen), default=1)))
@@ -57,7 +63,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = K, scale:
         return make
 
     def search(asked: pd.Series, given: pd.Series) -> pd.DataFrame:
-        (query_ids, q, q_far), (ids, x, x_far) = _open(asked), _open(given)
+        (query_ids, q, q_far), (ids, x, x_far) = _open(asked, "vectors", "to_pivots"), _open(given, "vectors", "to_pivots")
         wide = max(q.shape[1], x.shape[1])
         q, x, found = padded(q, wide), padded(x, wide), []
         for query_id, vector, far in zip(query_ids, q, q_far):
@@ -69,6 +75,12 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = K, scale:
         return pd.concat(found)
 
     found = meet(in_blocks(asked, QUERY_ROWS, "queries", block(False)), in_blocks(given, CANDIDATE_ROWS, "candidates", block(True)), search, "long")
+    plain = lambda ids, x: {"ids": ids.tobytes(), "vectors": x.tobytes()}
+    far = F.col("_square") > EXACT
+    for some_asked, some_given in ((all_asked, all_given.filter(far)), (all_asked.filter(far), given)):
+        if not some_asked.isEmpty() and not some_given.isEmpty():
+            found = found.unionByName(meet(in_blocks(some_asked, QUERY_ROWS, "queries", plain), in_blocks(some_given, CANDIDATE_ROWS, "candidates", plain),
+                                           lambda a, b: _all_products(a, b, k), "long"))
     return ranked(found, k, F.desc("score"))
 
 
@@ -88,9 +100,22 @@ def _first(query_id: int, vector: np.ndarray, ids: np.ndarray, x: np.ndarray, bo
 def _whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
     whole = usable(vectors).withColumn("embedding", F.transform("embedding", lambda x: F.rint(F.floor(x * scale)).cast("double")))
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    return whole.withColumn("_square", square).filter(F.col("_square") <= EXACT)
+    return whole.withColumn("_square", square)
+
+
+def _all_products(asked: pd.Series, given: pd.Series, k: int) -> pd.DataFrame:
+    """The ``k`` largest products of every query with all candidates of a block, in integers of any size."""
+    (query_ids, q), (ids, x) = _open(asked, "vectors"), _open(given, "vectors")
+    wide = max(q.shape[1], x.shape[1])
+    whole = [[int(c) for c in row] for row in padded(x, wide)]
+    found = []
+    for query_id, vector in zip(query_ids.tolist(), padded(q, wide)):
+        vector = [int(c) for c in vector]
+        scored = ((max(-LONGEST - 1, min(LONGEST, sum(map(mul, row, vector)))), -i) for i, row in zip(ids.tolist(), whole) if i != query_id)
+        found += [(query_id, -i, score) for score, i in nlargest(k, scored)]
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
-def _open(block: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _open(block: pd.Series, *columns: str) -> tuple[np.ndarray, ...]:
     ids = np.frombuffer(block["ids"], np.int64)
-    return ids, *(np.frombuffer(block[c], np.float64).reshape(len(ids), -1) for c in ("vectors", "to_pivots"))
+    return ids, *(np.frombuffer(block[c], np.float64).reshape(len(ids), -1) for c in columns)

@@ -90,7 +90,7 @@ class ExampleIndex:
         bound = weights @ self.peak[ids]
         best_first = np.argsort(-bound, kind="stable")
         score, blocks = np.zeros(len(self.order)), self.peak.shape[1]
-        at, step, least = 0, 2, 0.0
+        at, step, least = 0, 8, 0.0
         while at < blocks and bound[best_first[at]] > 0 and bound[best_first[at]] >= least * (1 - 1e-9):
             place = (ids[:, None] * blocks + best_first[at:at + step]).ravel()
             start, length = self.starts[place], self.starts[place + 1] - self.starts[place]

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from footfall.llm import graph_search, top_k
 
@@ -22,13 +23,14 @@ def clusters(rng, n, dims=8):
     return dict(enumerate(np.float32(x).astype(float))) | {n: np.array([0.5, -0.25])}
 
 
-def test_products_match_brute_force(spark, monkeypatch):
-    vectors = clusters(np.random.default_rng(1), 400)
+@pytest.mark.parametrize("long", [{}, {40: [3e5, -7e5], 41: [4e5] * 8, 43: [1e12, 1.0]}], ids=["short", "some long"])
+def test_products_match_brute_force(spark, monkeypatch, long):
+    vectors = clusters(np.random.default_rng(1), 400) | {i: np.float32(v).astype(float) for i, v in long.items()}
     df = table(spark, vectors)
     codes = {i: [math.floor(256 * c) for c in v] for i, v in vectors.items()}
     want = []
     for q in range(0, 401, 40):
-        scores = sorted((-sum(a * b for a, b in zip(codes[q], codes[i])), i) for i in codes if i != q)
+        scores = sorted((-max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(codes[q], codes[i])))), i) for i in codes if i != q)
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     monkeypatch.setattr(top_k, "CANDIDATE_ROWS", 90)
     monkeypatch.setattr(top_k, "QUERY_ROWS", 4)
