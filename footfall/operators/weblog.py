@@ -7,10 +7,11 @@ address never sends its raw rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions import logline as L
+from footfall.session import stored
 from footfall.sources.access_log import enrich_requests, valid_requests
 
 
@@ -111,21 +112,34 @@ def approx_referer_unique_ips(requests: DataFrame, sketch_bits: int = 14) -> Dat
 def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each (address, agent): a request over ``gap_minutes`` after the last one starts a new visit.
 
-    ``requests`` holds every line once.  Requests are first summed per second and page, so what
-    is ordered for one visitor is bounded by time, not by how often a busy proxy asks.
+    ``requests`` holds every line once.  A busy proxy's requests are never ordered in one task: visits
+    are first found within each hour, and what is then ordered for a visitor is a few such parts an
+    hour, which go on into the next where the gap between them is short enough.
     """
+    visitor, most = ["remote_addr", "http_user_agent"], gap_minutes * 60
     valid = (_with_client(valid_requests(requests))
-             .select("remote_addr", "http_user_agent", L.local_time(F.col("time_local")).alias("ts"), L.page(F.col("request")).alias("page"),
+             .select(*visitor, L.local_time(F.col("time_local")).alias("ts"), L.page(F.col("request")).alias("page"),
                      "body_bytes_sent", F.struct("file_path", "byte_offset").alias("line")).filter(F.col("ts").isNotNull()))
-    seconds = valid.groupBy("remote_addr", "http_user_agent", "ts", "page").agg(
+    seconds = valid.groupBy(*visitor, "ts", "page").agg(
         F.count(F.lit(1)).alias("n"), F.sum("body_bytes_sent").alias("bytes"), F.min("line").alias("first"), F.max("line").alias("last"))
-    visitor = Window.partitionBy("remote_addr", "http_user_agent").orderBy("ts")
-    starts = F.timestamp_diff("SECOND", F.lag("ts").over(visitor), F.col("ts")) > gap_minutes * 60
-    visits = seconds.withColumn("_new", F.coalesce(starts.cast("int"), F.lit(1))).withColumn("_visit", F.sum("_new").over(visitor))
-    return visits.groupBy("remote_addr", "http_user_agent", "_visit").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("requests"),
-        F.count_distinct("page").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        F.min_by("page", F.struct("ts", "first")).alias("entry_page"), F.max_by("page", F.struct("ts", "last")).alias("exit_page")).drop("_visit")
+
+    def begin(start: str, end: str, within: WindowSpec) -> Column:
+        """The row's start if it comes too long after the row before it, or is the first."""
+        near = F.timestamp_diff("SECOND", F.lag(end).over(within), F.col(start)) <= most
+        return F.when(~F.coalesce(near, F.lit(False)), F.col(start))
+
+    hour = Window.partitionBy(*visitor, F.to_date("ts"), F.hour("ts")).orderBy("ts")
+    parts = stored(seconds.withColumn("_begin", begin("ts", "ts", hour)).withColumn("part", F.max("_begin").over(hour))
+                   .groupBy(*visitor, "part", "page").agg(
+                       F.max("ts").alias("end"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"),
+                       F.min(F.struct("ts", "first")).alias("first"), F.max(F.struct("ts", "last")).alias("last")), "visit-parts")
+    whole = Window.partitionBy(*visitor).orderBy("part")
+    visits = (parts.groupBy(*visitor, "part").agg(F.max("end").alias("end")).withColumn("_begin", begin("part", "end", whole))
+              .select(*visitor, "part", F.max("_begin").over(whole).alias("session_start")))
+    return parts.join(visits, [*visitor, "part"]).groupBy(*visitor, "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("n").alias("requests"), F.count_distinct("page").alias("pages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.min_by("page", "first").alias("entry_page"), F.max_by("page", "last").alias("exit_page"))
 
 
 NO_REFERER = ('"-"', '""', "-", "")

@@ -96,3 +96,12 @@ def test_device_flags_examples(spark):
     assert mini.opera_mobile and mini.midp and mini.mobile_quick and mini.tier_other_phones
     assert desk.windows and not desk.mobile_quick and not desk.tier_iphone
     assert len(D.FLAG_NAMES) == 42 and not any(none[n] for n in D.FLAG_NAMES)
+
+
+def test_visits_go_on_across_hours_and_midnight(spark):
+    """Made-up requests: 23:40, 00:05 and 00:35 are one visit, 01:05:01 starts another."""
+    times = ["17/Mar/2014:23:40:00", "18/Mar/2014:00:05:00", "18/Mar/2014:00:35:00", "18/Mar/2014:01:05:01"]
+    lines = [BASE.replace("17/Mar/2014:05:41:09", t).replace("/a?x=1", page) for t, page in zip(times, ["/in", "/b", "/in", "/c"])]
+    got = {(r.session_start.strftime("%H:%M:%S"), r.session_end.strftime("%H:%M:%S"), r.requests, r.pages, r.total_bytes, r.entry_page, r.exit_page)
+           for r in W.visitor_sessions(parsed(spark, lines)).collect()}
+    assert got == {("23:40:00", "00:35:00", 3, 2, 300, "/in", "/in"), ("01:05:01", "01:05:01", 1, 1, 100, "/c", "/c")}
