@@ -5,6 +5,10 @@ A stateful query in ``update`` mode emits, per micro-batch, the keys whose value
 the batch is replayed after a failure), and ``latest_versions`` reads the current value of
 every key as the row from its highest batch.  With the query's checkpoint this gives
 exactly-once results across restarts without rewriting the whole table each batch.
+
+Once the batches since the last fold weigh as much as the table itself, they are folded into a new
+copy of it.  So a reader never reads much more than twice the table, and all folding together
+writes about as much as the batches did.  Folders of batches up to the last fold aren't read again.
 """
 
 from __future__ import annotations
@@ -39,22 +43,47 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
             .option("pathGlobFilter", f"{name}.parquet").parquet(root))
 
 
-def write_versions(out: str):
-    """A ``foreachBatch`` function storing each micro-batch under ``out/batch_id=N``."""
+def _batches(spark: SparkSession, folder: str, marker: str = "") -> dict[int, int]:
+    """Bytes of every batch stored under ``folder``, with a ``marker`` file if one is named."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "batch_id=*", marker))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath().getParent() if marker else s.getPath() for s in fs.globStatus(pattern) or []]
+    return {int(p.getName().split("=")[1]): fs.getContentSummary(p).getLength() for p in found}
+
+
+def _last_fold(spark: SparkSession, out: str) -> tuple[int, int]:
+    """The last batch folded into a complete table and that table's bytes; (-1, 0) without one."""
+    return max(_batches(spark, os.path.join(out, "folded"), "_SUCCESS").items(), default=(-1, 0))
+
+
+def write_versions(out: str, keys: list[str], fold_after: int = 8):
+    """A ``foreachBatch`` function storing each micro-batch's rows by ``keys`` under ``out``.
+
+    Batches are folded when there are ``fold_after`` of them and they weigh as much as the table.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        spark, versions = batch.sparkSession, os.path.join(out, "versions")
+        batch.write.mode("overwrite").parquet(os.path.join(versions, f"batch_id={batch_id}"))
+        folded, size = _last_fold(spark, out)
+        since = [s for b, s in _batches(spark, versions).items() if b > folded]
+        if len(since) >= fold_after and sum(since) >= size:
+            latest_versions(spark, out, keys).write.mode("overwrite").parquet(os.path.join(out, "folded", f"batch_id={batch_id}"))
     return write
 
 
 def latest_versions(spark: SparkSession, out: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """Each key's row from the highest batch that wrote it."""
-    if not _is_dir(spark, out):
+    versions = os.path.join(out, "versions")
+    if not _is_dir(spark, versions):
         if schema is None:
-            raise FileNotFoundError(out)
+            raise FileNotFoundError(versions)
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(out)
-    cols = [c for c in df.columns if c != "batch_id"]
-    values = [c for c in cols if c not in keys]
+    folded, _ = _last_fold(spark, out)
+    df = spark.read.parquet(versions).filter(F.col("batch_id") > folded)
+    if folded >= 0:
+        df = df.unionByName(spark.read.parquet(os.path.join(out, "folded", f"batch_id={folded}")).withColumn("batch_id", F.lit(folded)))
+    values = [c for c in df.columns if c not in (*keys, "batch_id")]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 

@@ -1,10 +1,9 @@
 """Streaming dwell time: revise affected stays as sighting files (late ones included) arrive.
 
-Each micro-batch stores its kept sightings for the day, then recomputes dwell minutes for
-just the (imsi, slot) groups the batch touched, from every sighting stored so far.  Results
-are versioned per group: the group's rows from its latest batch are current, so a late
-record that splits an earlier stay replaces that group's old rows.  Replaying a batch
-overwrites its own folders, so restarts neither lose nor double-count.
+The stream's state holds the day's kept sightings of each (imsi, slot).  A micro-batch looks up
+only the groups that it brings sightings for and computes their dwell minutes anew, so a late
+record that splits an earlier stay replaces that group's old result.  Nothing else that is stored
+is read.  Replaying a batch overwrites its own output, so restarts neither lose nor double-count.
 """
 
 from __future__ import annotations
@@ -16,47 +15,38 @@ from pyspark.sql import functions as F
 
 from footfall.operators import dwell as D
 from footfall.sources.cell_records import parse_cell_records
-from footfall.streaming.common import _is_dir, run_available, table_stream
+from footfall.streaming.common import latest_versions, run_available, table_stream, write_versions
 
-# Subscribers are stored in this many folders by a hash of their number; a batch reads only those it touches.
-BUCKETS = 64
-STORED = "imsi string, slot string, ts timestamp_ntz, cell string, slot_end timestamp_ntz, batch_id bigint, bucket int"
+GROUP = ["imsi", "slot"]
 
 
-def _process(batch: DataFrame, batch_id: int, work: str, date: str, cuts: str, max_gap_minutes: int) -> None:
-    spark = batch.sparkSession
-    kept = (D.classify_sightings(parse_cell_records(batch), date, cuts).filter(F.col("reason") == "KEPT")
-            .select("imsi", "slot", "ts", "cell", "slot_end"))
-    sightings = os.path.join(work, "sightings")
-    (kept.withColumn("bucket", F.pmod(F.xxhash64("imsi"), F.lit(BUCKETS)).cast("int"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(sightings, f"batch_id={batch_id}")))
-    stored = spark.read.schema(STORED).parquet(sightings)
-    fresh = stored.filter(F.col("batch_id") == batch_id)
-    touched = fresh.select("imsi", "slot").distinct()
-    buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    group = stored.filter(F.col("bucket").isin(buckets)).join(touched, ["imsi", "slot"], "left_semi")
-    deduped = group.groupBy("imsi", "slot", "ts").agg(F.max("cell").alias("cell"), F.max("slot_end").alias("slot_end"))
-    secs = D.dwell_seconds(D.stay_intervals(deduped), max_gap_minutes)
-    secs.select("imsi", "cell", "slot", (F.col("seconds") / 60.0).alias("minutes")).write.mode("overwrite").parquet(
-        os.path.join(work, "dwell", f"batch_id={batch_id}"))
-    touched.write.mode("overwrite").parquet(os.path.join(work, "groups", f"batch_id={batch_id}"))
+def group_dwell(groups: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """(imsi, slot, cells): minutes per cell of each group, null for a cell without a stay that counts.
+
+    ``groups`` has imsi, slot, slot_end and all of the group's sightings (ts, cell).
+    """
+    kept = (groups.select(*GROUP, "slot_end", F.inline("sightings")).groupBy(*GROUP, "ts")
+            .agg(F.max("cell").alias("cell"), F.max("slot_end").alias("slot_end")))
+    counts = F.when(F.col("stay_seconds") <= max_gap_minutes * 60, F.col("stay_seconds"))
+    return (D.stay_intervals(kept).groupBy(*GROUP, "cell").agg((F.sum(counts) / 60.0).alias("minutes"))
+            .groupBy(*GROUP).agg(F.collect_list(F.struct("cell", "minutes")).alias("cells")))
 
 
 def dwell_stream(records: DataFrame, work: str, date: str, cuts: str, max_gap_minutes: int = 60):
-    """Run the dwell stream over ``records`` (file_name, line), keeping state under ``work``."""
-    D.parse_cuts(cuts)
-    writer = records.writeStream.foreachBatch(lambda b, i: _process(b, i, work, date, cuts, max_gap_minutes))
+    """Run the dwell stream over ``records`` (file_name, line), keeping progress and results under ``work``."""
+    kept = D.classify_sightings(parse_cell_records(records), date, cuts).filter(F.col("reason") == "KEPT")
+    groups = kept.groupBy(*GROUP).agg(F.max("slot_end").alias("slot_end"), F.collect_set(F.struct("ts", "cell")).alias("sightings"))
+    write = write_versions(os.path.join(work, "dwell"), GROUP)
+    writer = groups.writeStream.outputMode("update").foreachBatch(lambda batch, i: write(group_dwell(batch, max_gap_minutes), i))
     return run_available(writer, os.path.join(work, "progress"))
 
 
 def current_dwell(spark: SparkSession, work: str) -> DataFrame:
-    """(imsi, cell, slot, minutes) from each group's latest recomputation."""
-    if not _is_dir(spark, os.path.join(work, "groups")):
-        return spark.createDataFrame([], "imsi string, cell string, slot string, minutes double")
-    latest = (spark.read.parquet(os.path.join(work, "groups"))
-              .groupBy("imsi", "slot").agg(F.max("batch_id").alias("batch_id")))
-    rows = spark.read.parquet(os.path.join(work, "dwell"))
-    return rows.join(latest, ["imsi", "slot", "batch_id"]).select("imsi", "cell", "slot", "minutes")
+    """(imsi, cell, slot, minutes) from each group's latest result."""
+    groups = latest_versions(spark, os.path.join(work, "dwell"), GROUP,
+                             "imsi string, slot string, cells array<struct<cell: string, minutes: double>>")
+    return (groups.select(*GROUP, F.inline("cells")).filter(F.col("minutes").isNotNull())
+            .select("imsi", "cell", "slot", "minutes"))
 
 
 def streaming_dwell_table(spark: SparkSession, root: str, work: str, date: str, cuts: str) -> DataFrame:

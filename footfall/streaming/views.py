@@ -19,7 +19,7 @@ def pair_counters_stream(views: DataFrame, out: str, checkpoint: str):
     pairs = (views.filter(F.col("item_id").isNotNull())
              .groupBy("item_id", "user_id")
              .agg(F.count(F.lit(1)).alias("views"), F.max("viewed_at").alias("last_viewed_at")))
-    return run_available(pairs.writeStream.outputMode("update").foreachBatch(write_versions(out)), checkpoint)
+    return run_available(pairs.writeStream.outputMode("update").foreachBatch(write_versions(out, ["item_id", "user_id"])), checkpoint)
 
 
 def item_counters(spark: SparkSession, out: str) -> DataFrame:

@@ -54,7 +54,7 @@ def running_page_views(lines: DataFrame, out: str, checkpoint: str):
     """Keep per-page view counts current; every arriving valid row counts."""
     counts = (valid_requests(parse_access_log(lines)).select(L.page(F.col("request")).alias("page"))
               .groupBy("page").agg(F.count(F.lit(1)).alias("views")))
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(write_versions(out)), checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(write_versions(out, ["page"])), checkpoint)
 
 
 def hourly_views_stream(lines: DataFrame, out: str, checkpoint: str):
@@ -64,7 +64,7 @@ def hourly_views_stream(lines: DataFrame, out: str, checkpoint: str):
     counts = (valid_requests(parse_access_log(lines)).select(hour.alias("hour_start"))
               .filter(F.col("hour_start").isNotNull())
               .groupBy("hour_start").agg(F.count(F.lit(1)).alias("views")))
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(write_versions(out)), checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(write_versions(out, ["hour_start"])), checkpoint)
 
 
 def streaming_log_ingest_table(spark: SparkSession, root: str, work: str) -> DataFrame:

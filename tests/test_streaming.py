@@ -9,7 +9,7 @@ from footfall.plans import weblog as W
 from footfall.sources.access_log import parse_access_log
 from footfall.streaming import dwell as SD
 from footfall.streaming import weblog as SW
-from footfall.streaming.common import latest_versions, table_stream
+from footfall.streaming.common import latest_versions, table_stream, write_versions
 from tests.oracle import assert_same
 
 
@@ -97,3 +97,31 @@ def test_streaming_dwell_matches_batch(spark, sf001):
     from footfall.plans import mobility
     got = streams.streaming_dwell(spark, sf001)
     assert rows(got) == rows(mobility.cell_dwell_report(spark, sf001))
+
+
+def test_batches_are_folded_once_they_outweigh_the_table(spark, tmp_path):
+    out = str(tmp_path / "counts")
+    write = write_versions(out, ["page"], fold_after=3)
+    want = {}
+    for batch in range(8):
+        changed = {"/home": batch, f"/{batch}": batch}
+        want |= changed
+        frame = spark.createDataFrame(list(changed.items()), "page string, views bigint")
+        write(frame, batch)
+        write(frame, batch)  # replayed after a failure
+        assert dict(map(tuple, latest_versions(spark, out, ["page"]).collect())) == want
+    folds = sorted(os.listdir(f"{out}/folded"))
+    assert folds[0] == "batch_id=2" and len(folds) > 1
+    # folded batches aren't read any more
+    spark.createDataFrame([("/0", -1)], "page string, views bigint").write.mode("overwrite").parquet(f"{out}/versions/batch_id=0")
+    assert dict(map(tuple, latest_versions(spark, out, ["page"]).collect())) == want
+
+
+def test_dwell_drops_a_cell_that_a_late_record_hides(spark, tmp_path):
+    """Made-up sightings: the greater cell of the same second replaces the one known before."""
+    root, work, t = str(tmp_path / "in"), str(tmp_path / "work"), "\t"
+    for cell, want in (("A", {("A", 30.0)}), ("B", {("B", 30.0)})):
+        line = t.join(["u1", "e", "1", cell, "2012-09-12 08:30:00"])
+        spark.createDataFrame([("POS_20120912_000.txt", line)], "file_name string, line string").write.mode("append").parquet(f"{root}/cell_records")
+        SD.dwell_stream(table_stream(spark, root, "cell_records"), work, "2012-09-12", "09-17-24")
+        assert {(r.cell, r.minutes) for r in SD.current_dwell(spark, work).collect()} == want
