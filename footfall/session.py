@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # checkpoints go once nothing refers to them any more
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # state of running counters stays on disk, so it may outgrow an executor's memory
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -59,17 +61,36 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOT
 
 
+_SCRATCH: dict[str, str] = {}
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """This application's own folder under the shared root, deleted when its driver JVM ends.
+
+    A driver that is killed leaves its folder behind; its name holds the application id.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId not in _SCRATCH:
+        path = os.path.join(shared_root(spark), "footfall-runs", f"{sc.applicationId}-{uuid.uuid4().hex}")
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.mkdirs(folder)
+        fs.deleteOnExit(folder)
+        _SCRATCH[sc.applicationId] = path
+    return _SCRATCH[sc.applicationId]
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder ``DataFrame.checkpoint()`` writes to, registered on first use."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_root(spark), "lineage"))
+        sc.setCheckpointDir(os.path.join(scratch_dir(spark), "lineage"))
     return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared root for one run of a job."""
-    return os.path.join(shared_root(spark), "footfall-runs", f"{name}-{uuid.uuid4().hex}")
+    """A new folder for one run of a job, which lasts as long as the application."""
+    return os.path.join(scratch_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def stored(df, name: str):
