@@ -86,6 +86,21 @@ def commuter_flows(sightings: DataFrame, cuts: str, home: str, work: str) -> Dat
             .groupBy("home_area", "work_area").agg(F.count(F.lit(1)).alias("subscribers")))
 
 
+def peak_load(sightings: DataFrame, cuts: str, max_gap_minutes: int = 60) -> DataFrame:
+    """(day, cell, peak_subscribers, peak_at): the most subscribers at a cell at once, and the first moment with that many.
+
+    A subscriber is at one cell at a time, so a stay adds one to its cell's load when it starts and takes one off
+    when it ends.  Changes are summed per second before they are ordered: a busy cell's day has at most 86,401.
+    """
+    stays = stay_intervals(daily_sightings(sightings, cuts)).filter(F.col("stay_seconds") <= max_gap_minutes * 60)
+    start = F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.timestamp_add("SECOND", F.col("stay_seconds"), F.col("ts")).alias("at"), F.lit(-1).alias("change"))
+    changes = (stays.select(F.col("slot.day").alias("day"), "cell", F.inline(F.array(start, end)))
+               .groupBy("day", "cell", "at").agg(F.sum("change").alias("change")))
+    load = changes.withColumn("load", F.sum("change").over(Window.partitionBy("day", "cell").orderBy("at")))
+    return load.groupBy("day", "cell").agg(F.max("load").alias("peak_subscribers"), F.min_by("at", F.struct(-F.col("load"), F.col("at"))).alias("peak_at"))
+
+
 def kept_sightings(sightings: DataFrame, date: str, cuts: str, outcomes: Observation | None = None) -> DataFrame:
     """Kept sightings, one per (imsi, slot, second): the greatest cell in code-point order.
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -78,6 +78,18 @@ def term_counts(tokens: DataFrame, gram_size: int = 1) -> DataFrame:
     return grams.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def keywords(counts: DataFrame, documents: int, n: int = 10) -> DataFrame:
+    """(doc_id, rank, term, weight): the ``n`` terms that set each document most apart from the rest.
+
+    ``counts`` (doc_id, term, tf) is read twice.  A term in ``df`` of all ``documents`` weighs ``tf * ln(documents / df)``;
+    terms that all of them have don't count.  Weights equal to 9 decimals tie and go to the smaller term.
+    """
+    spread_of = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") < documents)
+    weighed = counts.join(spread_of, "term").select("doc_id", "term", (F.col("tf") * F.ln(F.lit(float(documents)) / F.col("df"))).alias("weight"))
+    best = Window.partitionBy("doc_id").orderBy(F.desc(F.round("weight", 9)), "term")
+    return weighed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select("doc_id", "rank", "term", "weight")
+
+
 #: Term counts of a naive Bayes model that is sent to every executor, some hundred megabytes at most.
 BROADCAST_TERMS = 2_000_000
 

@@ -109,18 +109,26 @@ def approx_referer_unique_ips(requests: DataFrame, sketch_bits: int = 14) -> Dat
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", sketch_bits)).cast("double").alias("estimated_unique_ips")))
 
 
-def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+VISITOR = ("remote_addr", "http_user_agent")
+
+
+def page_requests(requests: DataFrame) -> DataFrame:
+    """(remote_addr, http_user_agent, ts, page, body_bytes_sent, line) of valid requests with an address and a readable time."""
+    return (_with_client(valid_requests(requests))
+            .select(*VISITOR, L.local_time(F.col("time_local")).alias("ts"), L.page(F.col("request")).alias("page"),
+                    "body_bytes_sent", F.struct("file_path", "byte_offset").alias("line")).filter(F.col("ts").isNotNull()))
+
+
+def visit_pages(asked: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each (address, agent): a request over ``gap_minutes`` after the last one starts a new visit.
 
-    ``requests`` holds every line once.  A busy proxy's requests are never ordered in one task: visits
-    are first found within each hour, and what is then ordered for a visitor is a few such parts an
+    ``asked`` holds the ``page_requests`` of every line once.  The result has one or more rows for each page of
+    a visit, with its requests, bytes and first and last times.  A busy proxy's requests are never ordered in one
+    task: visits are first found within each hour, and what is then ordered for a visitor is a few such parts an
     hour, which go on into the next where the gap between them is short enough.
     """
-    visitor, most = ["remote_addr", "http_user_agent"], gap_minutes * 60
-    valid = (_with_client(valid_requests(requests))
-             .select(*visitor, L.local_time(F.col("time_local")).alias("ts"), L.page(F.col("request")).alias("page"),
-                     "body_bytes_sent", F.struct("file_path", "byte_offset").alias("line")).filter(F.col("ts").isNotNull()))
-    seconds = valid.groupBy(*visitor, "ts", "page").agg(
+    most = gap_minutes * 60
+    seconds = asked.groupBy(*VISITOR, "ts", "page").agg(
         F.count(F.lit(1)).alias("n"), F.sum("body_bytes_sent").alias("bytes"), F.min("line").alias("first"), F.max("line").alias("last"))
 
     def begin(start: str, end: str, within: WindowSpec) -> Column:
@@ -128,20 +136,69 @@ def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
         near = F.timestamp_diff("SECOND", F.lag(end).over(within), F.col(start)) <= most
         return F.when(~F.coalesce(near, F.lit(False)), F.col(start))
 
-    hour = Window.partitionBy(*visitor, F.to_date("ts"), F.hour("ts")).orderBy("ts")
+    hour = Window.partitionBy(*VISITOR, F.to_date("ts"), F.hour("ts")).orderBy("ts")
     parts = stored(seconds.withColumn("_begin", begin("ts", "ts", hour)).withColumn("part", F.max("_begin").over(hour))
-                   .groupBy(*visitor, "part", "page").agg(
+                   .groupBy(*VISITOR, "part", "page").agg(
                        F.max("ts").alias("end"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"),
                        F.min(F.struct("ts", "first")).alias("first"), F.max(F.struct("ts", "last")).alias("last")), "visit-parts")
-    whole = Window.partitionBy(*visitor).orderBy("part")
-    visits = (parts.groupBy(*visitor, "part").agg(F.max("end").alias("end")).withColumn("_begin", begin("part", "end", whole))
-              .select(*visitor, "part", F.max("_begin").over(whole).alias("session_start")))
-    return parts.join(visits, [*visitor, "part"]).groupBy(*visitor, "session_start").agg(
+    whole = Window.partitionBy(*VISITOR).orderBy("part")
+    visits = (parts.groupBy(*VISITOR, "part").agg(F.max("end").alias("end")).withColumn("_begin", begin("part", "end", whole))
+              .select(*VISITOR, "part", F.max("_begin").over(whole).alias("session_start")))
+    return parts.join(visits, [*VISITOR, "part"])
+
+
+def visitor_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit (see :func:`visit_pages`): length, depth, bytes, entry and exit page."""
+    return visit_pages(page_requests(requests), gap_minutes).groupBy(*VISITOR, "session_start").agg(
         F.max("end").alias("session_end"), F.sum("n").alias("requests"), F.count_distinct("page").alias("pages"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.min_by("page", "first").alias("entry_page"), F.max_by("page", "last").alias("exit_page"))
 
 
+def page_steps(asked: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(page, next_page, steps): how often another page was requested directly after a page, within a visit.
+
+    A visitor's requests are ordered within each minute; only the first and last of every minute are ordered
+    over the whole time, to find the steps from one minute into the next.
+    """
+    at = F.struct("ts", "line", "page")
+    minute = [*VISITOR, F.date_trunc("minute", "ts").alias("minute")]
+    rows = asked.select(*minute, at.alias("at"))
+    inside = rows.select(F.col("at.page").alias("page"),
+                         F.lead("at").over(Window.partitionBy(*VISITOR, "minute").orderBy("at"))["page"].alias("next_page"))
+    ends = rows.groupBy(*VISITOR, "minute").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy(*VISITOR).orderBy("minute"))
+    across = (ends.select("last", following.alias("next"))
+              .filter(F.timestamp_diff("SECOND", F.col("last.ts"), F.col("next.ts")) <= gap_minutes * 60)
+              .select(F.col("last.page").alias("page"), F.col("next.page").alias("next_page")))
+    return (inside.unionByName(across).filter(F.col("page") != F.col("next_page"))
+            .groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("steps")))
+
+
+def page_flow(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per page: visits, entries, exits, bounces (visits of that page alone) and the page most often opened next.
+
+    Ties go to the smaller next page; it is null, with 0 steps, where no other page ever follows.
+    """
+    asked = stored(page_requests(requests), "page-requests")
+    visited = (visit_pages(asked, gap_minutes).groupBy(*VISITOR, "session_start", "page")
+               .agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    visits = visited.groupBy("page").agg(F.count(F.lit(1)).alias("visits"))
+    ends = visited.groupBy(*VISITOR, "session_start").agg(
+        F.min_by("page", "first").alias("entry"), F.max_by("page", "last").alias("exit"), F.count(F.lit(1)).alias("pages"))
+    is_bounce = (F.col("pages") == 1).cast("bigint")
+    roles = F.inline(F.array(F.struct(F.col("entry").alias("page"), F.lit(1).alias("entry"), F.lit(0).alias("exit"), is_bounce.alias("bounce")),
+                             F.struct(F.col("exit").alias("page"), F.lit(0).alias("entry"), F.lit(1).alias("exit"), F.lit(0).cast("bigint").alias("bounce"))))
+    counts = ends.select(roles).groupBy("page").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum("bounce").alias("bounces"))
+    nexts = page_steps(asked, gap_minutes).groupBy("page").agg(
+        F.min(F.struct((-F.col("steps")).alias("steps"), "next_page")).alias("next"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return (visits.join(counts, "page", "left").join(nexts, "page", "left")
+            .select("page", "visits", count("entries"), count("exits"), count("bounces"), F.col("next.next_page").alias("next_page"),
+                    F.coalesce(-F.col("next.steps"), F.lit(0)).cast("bigint").alias("next_steps")))
+
+
 NO_REFERER = ('"-"', '""', "-", "")
 
 

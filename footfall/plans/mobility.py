@@ -65,6 +65,11 @@ def commuter_flows(spark: SparkSession, root: str, cuts: str = CUTS, home: str =
     return D.commuter_flows(sightings(spark, root), cuts, home, work)
 
 
+def cell_peak_load(spark: SparkSession, root: str, cuts: str = CUTS) -> DataFrame:
+    """The busiest moment of every cell and day, for capacity planning."""
+    return D.peak_load(sightings(spark, root), cuts)
+
+
 def run_dwell(spark: SparkSession, root: str, out: str, date: str, cuts: str) -> DataFrame:
     """Write ``imsi|cell|slot|minutes`` lines (failing on existing output) and return the lines
     per outcome, counted while they were written."""
@@ -115,14 +120,17 @@ with raw as (
 )
 """
 
-COMMUTER_FLOWS_SQL = SIGHTINGS_SQL.split("), classified as (")[0] + r"""
+_DAILY_STAYS_SQL = SIGHTINGS_SQL.split("), classified as (")[0] + r"""
 ), once as (
   select imsi, ts, max(cell) as cell, case when hour(ts) < 7 then 0 when hour(ts) < 9 then 7 when hour(ts) < 17 then 9 else 17 end as slot
   from parsed where ts is not null group by imsi, ts
 ), stays as (
-  select imsi, slot, cell, epoch(coalesce(lead(ts) over (partition by imsi, date_trunc('day', ts), slot order by ts),
+  select imsi, slot, cell, ts, epoch(coalesce(lead(ts) over (partition by imsi, date_trunc('day', ts), slot order by ts),
          date_trunc('day', ts) + to_hours(case slot when 0 then 7 when 7 then 9 when 9 then 17 else 24 end))) - epoch(ts) as seconds
   from once
+"""
+
+COMMUTER_FLOWS_SQL = _DAILY_STAYS_SQL + r"""
 ), main as (
   select imsi, slot, cell, row_number() over (partition by imsi, slot order by sum(seconds) desc, cell) as place
   from stays where seconds <= 3600 group by 1, 2, 3
@@ -131,6 +139,15 @@ select split_part(h.cell, '-', 1) as home_area, split_part(w.cell, '-', 1) as wo
 from main h join main w on h.imsi = w.imsi and h.slot = 0 and w.slot = 9 and h.place = 1 and w.place = 1 group by 1, 2
 """
 
+CELL_PEAK_LOAD_SQL = _DAILY_STAYS_SQL + r"""
+), kept as (select cast(ts as date) as day, cell, imsi, ts, ts + to_seconds(cast(seconds as bigint)) as until from stays where seconds <= 3600
+), loads as (
+  select m.day, m.cell, m.ts, count(distinct k.imsi) as load
+  from (select distinct day, cell, ts from kept) m join kept k on k.day = m.day and k.cell = m.cell and k.ts <= m.ts and k.until > m.ts group by 1, 2, 3
+)
+select day, cell, max(load) as peak_subscribers, arg_max(ts, (load, -epoch(ts))) as peak_at from loads group by 1, 2
+"""
+
 SIGHTING_REJECTS_SQL = SIGHTINGS_SQL + "select reason, count(*) as n from classified group by reason"
 
 SUBSCRIBER_STAYS_SQL = SIGHTINGS_SQL + "select imsi, slot, ts, cell, stay_seconds from stays"

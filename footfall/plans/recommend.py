@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators import catalog as C
 from footfall.operators import cooccurrence as CO
+from footfall.operators import evaluate as E
 from footfall.operators import neighbours as N
+from footfall.operators import profiles as P
 from footfall.operators import recommend as R
 from footfall.operators import similarity as S
 from footfall.session import read_table, stored
@@ -21,6 +23,7 @@ from footfall.sources import sinks
 from footfall.sources.preferences import boolean_preferences as _boolean, clean_ratings
 
 EXPIRY_CUTOFF = "2013-01-01"
+BACKTEST_CUTOFF = "2013-01-13 00:00:00"
 
 
 def rated(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +109,13 @@ def posting_performance(spark: SparkSession, root: str) -> DataFrame:
             .select("item_id", "title", "company", "city", count("views"), count("viewers"), count("raters"), "mean_rating"))
 
 
+def user_activity_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One line per user across views, ratings and follows, for segmenting users and winning them back."""
+    edges = read_table(spark, root, "follows").withColumnsRenamed({"follower_id": "src", "followee_id": "dst"})
+    return P.activity_profiles(read_table(spark, root, "job_views"), read_table(spark, root, "ratings"), edges,
+                               postings_catalog_upsert(spark, root))
+
+
 # --- similarities ---------------------------------------------------------------------------
 
 def _sims(spark, root, method, axis):
@@ -226,6 +236,15 @@ def job_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return _job_lists(stored(viewed(spark, root), "views"), None)
 
 
+def recommendation_backtest(spark: SparkSession, root: str, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """How many of the postings that users opened after the cutoff did lists made from earlier views name?"""
+    views = read_table(spark, root, "job_views").select("user_id", "item_id", "viewed_at")
+    before = F.col("viewed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    seen = stored(_boolean(views.filter(before)), "views")
+    later = _boolean(views.filter(~before)).join(seen, ["user_id", "item_id"], "left_anti")
+    return E.hits_by_model(_job_lists(seen, None), seen, later, ["userCityBlock", "itemLoglikelihood"])
+
+
 def run_job_recommendations(spark: SparkSession, root: str, out: str, cutoff: str | None = None) -> None:
     """Write one list of postings per viewer and model, empty where a model has nothing to offer.
 
@@ -263,6 +282,22 @@ select c.item_id, c.title, c.company, c.city,
 from c where rn = 1
 """
 
+USER_ACTIVITY_SQL = CLEAN_RATINGS_SQL + r"""
+, users as (select user_id from job_views union select user_id from ratings union select follower_id from follows union select followee_id from follows)
+, seen as (select user_id, count(*) as views, count(distinct item_id) as postings_viewed from job_views group by 1)
+, rated as (select user_id, count(*) as postings_rated, avg(rating) as mean_rating from p group by 1)
+, active as (select user_id, max(t) as last_active from (select user_id, viewed_at as t from job_views union all select user_id, rated_at from ratings
+             union all select follower_id, followed_at from follows) group by 1)
+, c as (select item_id, arg_max(city, updated_at) as city from postings group by 1)
+, cities as (select user_id, city, row_number() over (partition by user_id order by count(*) desc, city) as place from b join c using (item_id) group by 1, 2)
+select u.user_id, coalesce(views, 0) as views, coalesce(postings_viewed, 0) as postings_viewed, coalesce(postings_rated, 0) as postings_rated, mean_rating,
+       (select count(distinct followee_id) from follows f where f.follower_id = u.user_id and f.followee_id <> u.user_id) as following,
+       (select count(distinct follower_id) from follows f where f.followee_id = u.user_id and f.follower_id <> u.user_id) as followers,
+       last_active, city as top_city
+from users u left join seen using (user_id) left join rated using (user_id) left join active using (user_id)
+left join cities on cities.user_id = u.user_id and place = 1
+"""
+
 ITEM_COOCCURRENCE_SQL = CLEAN_RATINGS_SQL + r"""
 select l.item_id as item_i, r.item_id as item_j, count(*) as n
 from p l join p r on l.user_id = r.user_id group by 1, 2
@@ -440,6 +475,20 @@ select user_id, model, rank, item_id, score from (
 JOB_RECOMMENDATIONS_SQL = _job_lists_sql(False)
 FRESH_JOB_RECOMMENDATIONS_SQL = _job_lists_sql(True)
 
+RECOMMENDATION_BACKTEST_SQL = "with lists as (" + JOB_RECOMMENDATIONS_SQL.replace(
+    "from job_views where item_id is not null", "from job_views where item_id is not null and viewed_at < timestamp '2013-01-13'") + r"""
+), seen as (select distinct user_id, item_id from job_views where item_id is not null and viewed_at < timestamp '2013-01-13')
+, later as (select distinct user_id, item_id from job_views v where item_id is not null and viewed_at >= timestamp '2013-01-13'
+            and user_id in (select user_id from seen) and not exists (select 1 from seen s where s.user_id = v.user_id and s.item_id = v.item_id))
+, counts as (
+  select model, (select count(distinct user_id) from later) as users,
+         (select count(*) from lists l where l.model = m.model and l.user_id in (select user_id from later)) as recommended,
+         (select count(*) from later) as later_postings,
+         (select count(*) from lists l join later using (user_id, item_id) where l.model = m.model) as hits
+  from (values ('userCityBlock'), ('itemLoglikelihood')) m(model))
+select *, hits / nullif(recommended, 0) as precision, hits / nullif(later_postings, 0) as recall from counts
+"""
+
 _EUCLIDEAN_USER_NEIGHBOURS_SQL = _PAIRS_SQL.format(entity="user_id", key="item_id") + r"""
 , e as (select a, b, 1.0 / (1.0 + sqrt(sdd / k)) as s from stats)
 , eb as (select a as u, b as v, s from e union all select b, a, s from e)

@@ -35,6 +35,12 @@ def document_term_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.term_counts(corpus_tokenize(spark, root), 1)
 
 
+def document_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ten words of every document that set it apart from the rest of the corpus, for tagging and search."""
+    tokens = stored(corpus_tokenize(spark, root), "tokens")
+    return T.keywords(stored(T.term_counts(tokens), "term-counts"), tokens.count(), n)
+
+
 def _labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_labels").select(F.col("path").alias("doc_id"), F.col("category").alias("label"))
 

@@ -116,6 +116,11 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return W.visitor_sessions(_lines_once(spark, root))
 
 
+def page_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    """How visitors move through the site: visits, entries, exits, bounces and the commonest next page of every page."""
+    return W.page_flow(_lines_once(spark, root))
+
+
 def failed_requests_report(spark: SparkSession, root: str) -> DataFrame:
     """Broken pages and server errors per page and status, with the referrer that leads there most often."""
     return W.failed_requests(_lines_once(spark, root))
@@ -232,17 +237,33 @@ select cast(ts as date) as day, count(*) as views,
 from valid where ts is not null group by 1
 """
 
-VISITOR_SESSIONS_SQL = PARSED_ACCESS_LOG_SQL + r"""
+_VISITS_SQL = PARSED_ACCESS_LOG_SQL + r"""
 , once as (select distinct on (file_path, byte_offset) * from valid where length(remote_addr) > 0 and ts is not null)
 , flagged as (select *, case when ts - lag(ts) over w <= interval 30 minutes then 0 else 1 end as is_new
               from once window w as (partition by remote_addr, http_user_agent order by ts, file_path, byte_offset))
 , visits as (select *, sum(is_new) over (partition by remote_addr, http_user_agent order by ts, file_path, byte_offset) as visit from flagged)
+"""
+
+VISITOR_SESSIONS_SQL = _VISITS_SQL + r"""
 select remote_addr, http_user_agent, min(ts) as session_start, max(ts) as session_end, count(*) as requests, count(distinct page) as pages,
        cast(coalesce(sum(body_bytes_sent), 0) as bigint) as total_bytes,
        first(page order by ts, file_path, byte_offset) as entry_page, last(page order by ts, file_path, byte_offset) as exit_page
 from visits group by remote_addr, http_user_agent, visit
 """
 
+PAGE_FLOW_SQL = _VISITS_SQL + r"""
+, placed as (select *, lead(page) over w as following, row_number() over w as place, count(*) over (partition by remote_addr, http_user_agent, visit) as n
+             from visits window w as (partition by remote_addr, http_user_agent, visit order by ts, file_path, byte_offset))
+, per_visit as (select remote_addr, http_user_agent, visit, count(distinct page) as pages from visits group by 1, 2, 3)
+, steps as (select page, following, count(*) as steps, row_number() over (partition by page order by count(*) desc, following) as best
+            from placed where following <> page group by 1, 2)
+, pages as (select page, count(distinct (remote_addr, http_user_agent, visit)) as visits, count(*) filter (place = 1) as entries,
+                   count(*) filter (place = n) as exits, count(*) filter (place = 1 and pages = 1) as bounces
+            from placed join per_visit using (remote_addr, http_user_agent, visit) group by 1)
+select p.page, visits, entries, exits, bounces, s.following as next_page, coalesce(s.steps, 0) as next_steps
+from pages p left join steps s on s.page = p.page and s.best = 1
+"""
+
 FAILED_REQUESTS_SQL = PARSED_ACCESS_LOG_SQL + r"""
 , failed as (select distinct on (file_path, byte_offset) * from parsed where status >= 400)
 , referers as (select page, status, http_referer, row_number() over (partition by page, status order by count(*) desc, http_referer) as place

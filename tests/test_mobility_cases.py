@@ -59,3 +59,13 @@ def test_bad_cuts_raise():
 def test_unknown_feed_raises(spark):
     with pytest.raises(Exception):
         records(spark, [("OTHER_1.txt", "a\tb\tc\td\te")]).collect()
+
+
+def test_peak_load_ends_stays_before_new_ones_begin(spark):
+    rows = [pos("u1", "A", "2012-09-12 10:00:00"), pos("u1", "B", "2012-09-12 10:30:00"),
+            pos("u2", "A", "2012-09-12 10:30:00"), pos("u2", "B", "2012-09-12 11:00:00"),  # u1 leaves A as u2 comes
+            pos("u1", "C", "2012-09-12 11:10:00"), net("", "C", "2012-09-12 23:30:00"), pos("u3", "C", "2012-09-12 23:45:00"),
+            pos("u3", "C", "2012-09-12 23:45:00"), pos("u4", "D", "2012-09-12 12:00:00")]  # u4's only stay is too long
+    got = {(str(r.day), r.cell): (r.peak_subscribers, str(r.peak_at)) for r in D.peak_load(records(spark, rows), "07-09-17-24").collect()}
+    assert got == {("2012-09-12", "A"): (1, "2012-09-12 10:00:00"), ("2012-09-12", "B"): (1, "2012-09-12 10:30:00"),
+                   ("2012-09-12", "C"): (2, "2012-09-12 23:45:00")}

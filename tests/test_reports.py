@@ -11,6 +11,10 @@ CASES = [
     (mobility.commuter_flows, mobility.COMMUTER_FLOWS_SQL),
     (recommend.posting_performance, recommend.POSTING_PERFORMANCE_SQL),
     (graph.follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
+    (weblog.page_flow_report, weblog.PAGE_FLOW_SQL),
+    (mobility.cell_peak_load, mobility.CELL_PEAK_LOAD_SQL),
+    (recommend.user_activity_profiles, recommend.USER_ACTIVITY_SQL),
+    (recommend.recommendation_backtest, recommend.RECOMMENDATION_BACKTEST_SQL),
 ]
 
 

@@ -123,3 +123,23 @@ def test_classifiers_match_brute_force(spark, sf001):
                      for t, tf in known.items()) for c in labs}
         assert multi[d] == min(labs, key=lambda c: (-ms[c], c))
         assert comp[d] == min(labs, key=lambda c: (cs[c], c))
+
+
+def test_keywords_match_brute_force(spark, sf0001):
+    counts = [tuple(r) for r in X.document_term_counts(spark, sf0001).select("doc_id", "term", "tf").collect()]
+    documents, df = X.corpus_tokenize(spark, sf0001).count(), Counter(term for _, term, _ in counts)
+    want = {}
+    for doc, term, tf in counts:
+        if df[term] < documents:
+            want.setdefault(doc, []).append((-round(tf * math.log(documents / df[term]), 9), term))
+    got = {}
+    for r in X.document_keywords(spark, sf0001).orderBy("doc_id", "rank").collect():
+        got.setdefault(r.doc_id, []).append((-round(r.weight, 9), r.term))
+        assert r.rank == len(got[r.doc_id])
+    assert got == {doc: sorted(terms)[:10] for doc, terms in want.items()}
+
+
+def test_keywords_leave_out_terms_of_all_documents(spark):
+    counts = spark.createDataFrame([("a", "x", 5), ("b", "x", 1), ("b", "y", 2), ("b", "w", 2)], "doc_id string, term string, tf bigint")
+    assert [(r.doc_id, r.rank, r.term) for r in T.keywords(counts, 2, 1).collect()] == [("b", 1, "w")]
+    assert T.keywords(counts.limit(0), 0).count() == 0

@@ -105,3 +105,15 @@ def test_visits_go_on_across_hours_and_midnight(spark):
     got = {(r.session_start.strftime("%H:%M:%S"), r.session_end.strftime("%H:%M:%S"), r.requests, r.pages, r.total_bytes, r.entry_page, r.exit_page)
            for r in W.visitor_sessions(parsed(spark, lines)).collect()}
     assert got == {("23:40:00", "00:35:00", 3, 2, 300, "/in", "/in"), ("01:05:01", "01:05:01", 1, 1, 100, "/c", "/c")}
+
+
+def test_page_flow_follows_visits_across_minutes_and_hours(spark):
+    def line(time, page):
+        return BASE.replace("17/Mar/2014:05:41:09", f"17/Mar/2014:{time}").replace("/a?x=1", page)
+
+    rows = W.page_flow(parsed(spark, [
+        line("05:59:50", "/a"), line("05:59:50", "/b?y=2"), line("06:20:00", "/b"), line("06:50:00", "/a"),  # one visit: the gaps are 30 minutes at most
+        line("07:20:01", "/c"), line("07:20:01", "/c?z=3"),  # a bounce of two requests
+        line("08:00:00", "/a"), line("08:00:10", "/c")])).collect()
+    assert {tuple(r) for r in rows} == {("/a", 2, 2, 1, 0, "/b", 1), ("/b", 1, 0, 0, 0, "/a", 1), ("/c", 2, 1, 2, 1, None, 0)}
+    assert W.page_flow(parsed(spark, [BASE]).limit(0)).count() == 0
