@@ -24,6 +24,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 NOISE_ROLES = ("x-noise-word", "x-noise-charactor")
 _RUNS = regex.compile(r"(\p{Han}+)|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
 _FREE = regex.compile(rb"\x00+")
+#: Characters of text whose tokens a task holds at a time.
+CHARACTERS = 1 << 20
 
 
 def segment(text: str | None, words: frozenset[str], lengths: list[int]) -> Iterator[str]:
@@ -42,6 +44,20 @@ def segment(text: str | None, words: frozenset[str], lengths: list[int]) -> Iter
         yield from (token for *_, token in sorted(found))
 
 
+def tokenized(batches: Iterator[pa.RecordBatch], words: frozenset[str], noise: frozenset[str], lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """Batches with tokens in place of texts, each as soon as CHARACTERS of text are cut: tokens take many times a text's memory."""
+    for batch in batches:
+        tokens, size, start = [], 0, 0
+        for end, text in enumerate(batch.column("text").to_pylist(), 1):
+            tokens.append([t for t in segment(text, words, lengths) if t not in noise])
+            size += len(text or "")
+            if size >= CHARACTERS or end == len(batch):
+                part = batch.slice(start, end - start)
+                columns = [part.column("doc_id"), part.column("key"), pa.array(tokens, pa.list_(pa.string())), part.column("failed")]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "tokens", "failed"])
+                tokens, size, start = [], 0, end
+
+
 def tokenize(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(doc_id, key, tokens, failed) for documents (doc_id, key, text, failed).
 
@@ -53,14 +69,8 @@ def tokenize(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     noise = frozenset(r.word for r in entries if r.role != "vocabulary")
     lengths = sorted(set(map(len, words)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [[t for t in segment(text.as_py(), words, lengths) if t not in noise] for text in batch.column("text")]
-            columns = [batch.column("doc_id"), batch.column("key"), pa.array(tokens, pa.list_(pa.string())), batch.column("failed")]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "tokens", "failed"])
-
     fields = [docs.schema["doc_id"], docs.schema["key"], StructField("tokens", ArrayType(StringType())), docs.schema["failed"]]
-    return docs.select("doc_id", "key", "text", "failed").mapInArrow(run, StructType(fields))
+    return docs.select("doc_id", "key", "text", "failed").mapInArrow(lambda batches: tokenized(batches, words, noise, lengths), StructType(fields))
 
 
 def term_counts(tokens: DataFrame, gram_size: int = 1) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import regex
 
 from footfall.operators import text as T
@@ -143,3 +144,13 @@ def test_keywords_leave_out_terms_of_all_documents(spark):
     counts = spark.createDataFrame([("a", "x", 5), ("b", "x", 1), ("b", "y", 2), ("b", "w", 2)], "doc_id string, term string, tf bigint")
     assert [(r.doc_id, r.rank, r.term) for r in T.keywords(counts, 2, 1).collect()] == [("b", 1, "w")]
     assert T.keywords(counts.limit(0), 0).count() == 0
+
+
+def test_tokens_of_many_texts_are_not_held_at_once(monkeypatch):
+    monkeypatch.setattr(T, "CHARACTERS", 10)
+    texts = ["one two", "three", None, "four five six", "seven"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list("abcde"), "key": list("vwxyz"), "text": texts, "failed": [False] * 5})
+    parts = list(T.tokenized(iter([batch]), frozenset(), frozenset({"two"}), []))
+    assert [len(part) for part in parts] == [2, 2, 1]
+    assert pa.Table.from_batches(parts).select(["doc_id", "tokens"]).to_pylist() == [
+        {"doc_id": d, "tokens": t} for d, t in zip("abcde", [["one"], ["three"], [], ["four", "five", "six"], ["seven"]])]
