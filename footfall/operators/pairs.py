@@ -23,8 +23,8 @@ from footfall.operators.ties import comparable_values
 MEETINGS_PER_TASK, ROWS_PER_GROUP = 300_000_000, 1_000_000
 #: Shared keys held at a time.
 MEETINGS = 1 << 20
-#: Share of a group's entities from which a key counts as common.
-COMMON = 0.04
+#: About the share of all shared keys that a search for the nearest goes through.
+SEARCHED = 0.02
 
 
 class Group:
@@ -143,20 +143,18 @@ def _best(group: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
 
 
 def in_groups(prefs: DataFrame, entity: str, key: str, found: Callable[[Group, Group], Iterator[list[np.ndarray]]], columns: str,
-              both_ways: bool = False, every_pair: bool = False) -> DataFrame:
+              both_ways: bool = False, held: int = 1, passed: float = 1.0) -> DataFrame:
     """The ``columns`` that ``found`` makes of every two groups of entities, and of every group with itself.
 
-    With ``both_ways`` two groups also meet the other way round.  ``every_pair`` says that pairs
-    without a shared key are work as well.
+    With ``both_ways`` two groups also meet the other way round.  Groups are ``held`` times as large,
+    and ``passed`` is the share of shared keys that ``found`` goes through.
     """
     rows = prefs.select(F.col(entity).alias("_entity"), F.col(key).alias("_key"), F.col("rating").cast("double").alias("_value")).filter(
         F.col("_entity").isNotNull() & F.col("_key").isNotNull())
-    held = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
-    size, work = held[0] or 0, (held[1] or 0) / (1 if both_ways else 2)
-    if every_pair:
-        work = max(work, float(rows.select("_entity").distinct().count()) ** 2)
+    total = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
+    size, work = total[0] or 0, (total[1] or 0) * passed / (1 if both_ways else 2)
     tasks = max(work / MEETINGS_PER_TASK, min(prefs.sparkSession.sparkContext.defaultParallelism * 2, work / MEETINGS))
-    groups = max(1, math.ceil(size / ROWS_PER_GROUP), math.ceil(math.sqrt(2 * tasks)))
+    groups = max(1, math.ceil(size / (held * ROWS_PER_GROUP)), math.ceil(math.sqrt(2 * tasks)))
     own, other = F.col("_group"), F.col("_with")
     high, low = F.greatest(own, other), F.least(own, other)
     dealt = (rows.withColumn("_group", F.pmod(F.xxhash64("_entity"), F.lit(groups)).cast("int"))
@@ -208,43 +206,104 @@ def compare(prefs: DataFrame, entity: str, key: str, measure: Measure, columns:
     return in_groups(prefs, entity, key, found, f"a long, b long, {columns}", nearest is not None)
 
 
+class Nearby:
+    """Entities of a group by their keys, each entity's rarest key first, to find those that differ from another in few keys.
+
+    ``b`` differs from ``a`` in ``|a| + |b| - 2k`` keys if ``k`` are shared.  Where the first of b's keys
+    that a has too is the one after ``r`` others, k is at most ``|b| - r``, so ``|b| - 2k`` is at least
+    ``2r - |b|``.  Holders of a key are sorted by this bound, so a search ends once it passes the best found.
+    """
+
+    def __init__(self, group: Group, n: int):
+        self.group, self.n, self.sizes = group, n, group.sizes
+        code = np.searchsorted(group.keys, group.key)
+        order = np.lexsort((group.held[code], group.number))
+        holder, size = group.number, np.repeat(self.sizes, self.sizes)
+        least = 2 * (np.arange(len(holder)) - np.repeat(group.starts[:-1], self.sizes)) - size
+        self.code, self.low, self.span = code.astype(np.int32), -int(self.sizes.max()), 2 * int(self.sizes.max()) + 1
+        place = code[order] * self.span + (least - self.low)
+        order = np.argsort(place, kind="stable")
+        self.place, self.holder = place[order], holder[order]
+        self.smallest = np.lexsort((np.arange(len(self.sizes)), self.sizes))[:n + 1]
+
+    def search(self, one: Group) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(place in ``one``, place in the group, ``|b| - 2k``) of the ``n`` nearest to every entity of ``one``."""
+        keys = self.group.keys
+        at = np.minimum(np.searchsorted(keys, one.key), len(keys) - 1)
+        known = keys[at] == one.key
+        step = max(1, min(1024, 32 * MEETINGS // len(keys)))
+        has = np.zeros(step * len(keys), bool)
+        for start in range(0, len(one.ids), step):
+            stop = min(start + step, len(one.ids))
+            rows = np.arange(one.starts[start], one.starts[stop])[known[one.starts[start]:one.starts[stop]]]
+            number, code = one.number[rows].astype(np.int64) - start, at[rows]
+            has[number * len(keys) + code] = True
+            yield from self._nearest(one, start, stop - start, number, code, has)
+            has[number * len(keys) + code] = False
+
+    def _nearest(self, one: Group, start: int, count: int, number: np.ndarray, code: np.ndarray, has: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        worst = self.span
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        bound = np.full(count, worst)
+
+        def meet(a: np.ndarray, b: np.ndarray) -> None:
+            nonlocal best
+            size, able = self.sizes[b], one.sizes[start + a]
+            kept = size - 2 * np.minimum(size, able) <= bound[a]
+            if one is self.group:
+                kept &= a + start != b
+            pair = np.unique(a[kept] * len(self.sizes) + b[kept])
+            a, b = np.divmod(pair, len(self.sizes))
+            value = self.sizes[b] - 2 * self._shared(a, b, has)
+            kept = value <= bound[a]
+            a, b, value = (np.concatenate(both) for both in zip(best, (a[kept], b[kept], value[kept])))
+            order = np.lexsort((b, value, a))
+            a, b, value = a[order], b[order], value[order]
+            new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(a)]
+            a, b, value = a[new], b[new], value[new]
+            rank = np.arange(len(a)) - np.searchsorted(a, a)
+            bound[a[rank == self.n - 1]] = value[rank == self.n - 1]
+            best = a[rank < self.n], b[rank < self.n], value[rank < self.n]
+
+        meet(np.repeat(np.arange(count), len(self.smallest)), np.tile(self.smallest, count))
+        done, level = np.full(count, self.low - 1), self.low
+        first = np.searchsorted(self.place, code * self.span)
+        while len(number):
+            level = level // 2 if level < -1 else level + 1
+            until = np.minimum(bound, level)
+            last = np.searchsorted(self.place, code * self.span + (np.minimum(until[number], -self.low) - self.low), "right")
+            length = np.maximum(last - first, 0)
+            ends = np.cumsum(length)
+            cuts = np.searchsorted(ends, np.arange(MEETINGS, ends[-1] + MEETINGS, MEETINGS))
+            for low, high in zip([0, *cuts], [*cuts, len(number)]):
+                row, met = expand(first[low:high], length[low:high])
+                if len(row):
+                    meet(number[low:high][row], self.holder[met].astype(np.int64))
+            done = until
+            left = (bound > done)[number] & (level < -self.low)
+            number, code, first = number[left], code[left], np.maximum(first, last)[left]
+        yield best[0] + start, best[1], best[2]
+
+    def _shared(self, a: np.ndarray, b: np.ndarray, has: np.ndarray) -> np.ndarray:
+        """How many of b's keys a has."""
+        ends, out, low = np.cumsum(self.sizes[b]), np.zeros(len(b), np.int64), 0
+        while low < len(b):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + MEETINGS, "right")))
+            length = self.sizes[b[low:high]]
+            row, place = expand(self.group.starts[b[low:high]], length)
+            shared = has[np.repeat(a[low:high] * len(self.group.keys), length) + self.code[place]]
+            out[low:high] = np.add.reduceat(shared, np.cumsum(length) - length, dtype=np.int64)
+            low = high
+        return out
+
+
 def fewest_apart(prefs: DataFrame, entity: str, key: str, n: int) -> DataFrame:
     """(a, b, apart): for every a the ``n`` b of every group with the fewest keys that only one of them has.
 
-    Pairs without a shared key count too; equal ones go to the smaller b.  Keys that many have
-    are counted by a matrix product, which costs less than to go through their pairs.
+    Pairs without a shared key count too; equal ones go to the smaller b.
     """
     def found(one: Group, other: Group) -> Iterator[list[np.ndarray]]:
-        width = len(other.ids)
-        common = other.keys[other.held > COMMON * width]
-
-        def held(number: np.ndarray, keys: np.ndarray, rows: int) -> np.ndarray:
-            table = np.zeros((rows, len(common)), np.float32)
-            np.add.at(table, (number, np.searchsorted(common, keys)), 1)
-            return table
-
-        often = np.isin(other.key, common)
-        theirs = held(other.number[often], other.key[often], width).T.copy()
-        often, (place, length) = np.isin(one.key, common), lookup(one, other)
-        length[often] = 0
-        step = max(1, 4 * MEETINGS // width)
-        for start in range(0, len(one.ids), step):
-            each = np.arange(min(step, len(one.ids) - start))
-            rows = slice(one.starts[start], one.starts[start + len(each)])
-            number = one.number[rows] - start
-            apart = held(number[often[rows]], one.key[rows][often[rows]], len(each)) @ theirs
-            mine, met = expand(place[rows], length[rows])
-            cell, count = np.unique(number[mine].astype(np.int64) * width + other.holder[met], return_counts=True)
-            apart.reshape(-1)[cell] += count
-            apart *= -2
-            apart += other.sizes.astype(np.float32)
-            if one is other:
-                apart[each, each + start] = np.inf
-            for _ in range(min(n, width)):
-                best = apart.argmin(axis=1)
-                least = apart[each, best]
-                some = np.flatnonzero(np.isfinite(least))
-                yield [one.ids[start + some], other.ids[best[some]], (least[some] + one.sizes[start + some]).astype(np.int64)]
-                apart[each, best] = np.inf
-
-    return in_groups(prefs, entity, key, found, "a long, b long, apart long", both_ways=True, every_pair=True)
+        for a, b, value in Nearby(other, n).search(one):
+            yield [one.ids[a], other.ids[b], value + one.sizes[a]]
+
+    return in_groups(prefs, entity, key, found, "a long, b long, apart long", both_ways=True, held=2, passed=SEARCHED)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from footfall.operators import neighbours as N
@@ -47,3 +48,14 @@ def test_pairs_are_not_shuffled(views, capsys, method):
     S.similarity(views[1], method, "user").explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and "hashpartitioning(a" not in plan
+
+
+def test_search_for_the_nearest_compares_few_pairs(monkeypatch):
+    """Everyone has key 0, so all pairs share one, but most can't be among the nearest."""
+    dice, users, compared = np.random.default_rng(3), 2000, []
+    rows = np.unique(np.r_[np.c_[np.arange(users), np.zeros(users, int)],
+                           np.c_[dice.integers(0, users, 10 * users), dice.integers(1, 3000, 10 * users)]], axis=0)
+    group, shared = P.Group(rows[:, 0], rows[:, 1], np.ones(len(rows))), P.Nearby._shared
+    monkeypatch.setattr(P.Nearby, "_shared", lambda self, a, b, has: compared.append(len(b)) or shared(self, a, b, has))
+    found = sum(len(a) for a, _, _ in P.Nearby(group, 2).search(group))
+    assert found == 2 * users and sum(compared) < users * users / 20
