@@ -119,5 +119,18 @@ def test_matrix_duplicates_and_zeros(spark):
     assert got == {(1, 1): 6}
 
 
+def test_matrix_product_in_tiles_shuffles_no_products(spark, monkeypatch, capsys):
+    """Several tiles give the whole product, and sums leave them finished."""
+    monkeypatch.setattr(M, "HELD", 50)
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(-3, 4, (30, 9)), rng.integers(-3, 4, (9, 20)) * 2**40
+    df = lambda m: spark.createDataFrame([(i, j, int(v)) for (i, j), v in np.ndenumerate(m) if v], "i bigint, j bigint, value bigint")
+    product = M.matrix_multiply(df(a), df(b), keep_zeros=True)
+    rows = product.collect()
+    assert {(r.i, r.j): r.value for r in rows} == dict(np.ndenumerate(a @ b)) and len(rows) == 600
+    product.explain()
+    assert "hashpartitioning(i" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
+
+
 def test_matrix_product_matches_sql(spark, sf001):
     assert_same(G.sparse_matrix_product(spark, sf001), G.SPARSE_MATRIX_PRODUCT_SQL, sf001, keys=["i", "j"])
