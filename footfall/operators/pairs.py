@@ -23,6 +23,8 @@ from footfall.operators.ties import comparable_values
 MEETINGS_PER_TASK, ROWS_PER_GROUP = 300_000_000, 1_000_000
 #: Shared keys held at a time.
 MEETINGS = 1 << 20
+#: Entities that a search for the nearest by a bounded measure looks at first.
+FIRST_COMPARED = 256
 #: About the share of all shared keys that a search for the nearest goes through.
 SEARCHED = 0.02
 
@@ -46,10 +48,10 @@ class Shared:
     ``x`` and ``y`` are the values of each shared key, and ``add`` sums such values for every pair.
     """
 
-    def __init__(self, one: Group, other: Group, start: int, stop: int, mine: np.ndarray, theirs: np.ndarray):
-        width = len(other.ids)
+    def __init__(self, one: Group, other: Group, start: int, stop: int, mine: np.ndarray, theirs: np.ndarray, low: int, high: int):
+        width = high - low
         self._groups, self._rows = (one, other), (mine, theirs)
-        self.pair, self._cells = (one.number[mine] - start).astype(np.int64) * width + other.holder[theirs], (stop - start) * width
+        self.pair, self._cells = (one.number[mine] - start).astype(np.int64) * width + (other.holder[theirs] - low), (stop - start) * width
         found = None
         if self._cells > 8 * len(mine):  # few of the possible pairs share anything
             found, self.pair = np.unique(self.pair, return_inverse=True)
@@ -59,6 +61,7 @@ class Shared:
         self.k = count[self._kept]
         self.one, self.other = np.divmod(self._kept if found is None else found, width)
         self.one += start
+        self.other += low
         self.na, self.nb = one.sizes[self.one], other.sizes[self.other]
 
     @property
@@ -95,10 +98,16 @@ class Shared:
 Measure = Callable[[Shared], dict[str, np.ndarray]]
 
 
-def lookup(one: Group, other: Group) -> tuple[np.ndarray, np.ndarray]:
-    """For every row of ``one``, where the holders of its key start in ``other`` and how many there are."""
+def lookup(one: Group, other: Group, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every row of ``one``, where the holders of its key start among entities ``low`` to ``high`` of ``other`` and how many there are."""
     at = np.minimum(np.searchsorted(other.keys, one.key), len(other.keys) - 1)
-    return other.first[at], np.where(other.keys[at] == one.key, other.held[at], 0)
+    first, held = other.first, other.held
+    if high - low < len(other.ids):  # the holders of a key are sorted
+        numbers = np.arange(len(held)) * len(other.ids)
+        holders = np.repeat(numbers, held) + other.holder
+        first = np.searchsorted(holders, numbers + low)
+        held = np.searchsorted(holders, numbers + high) - first
+    return first[at], np.where(other.keys[at] == one.key, held[at], 0)
 
 
 def expand(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +116,15 @@ def expand(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row, np.repeat(first - np.cumsum(length) + length, length) + np.arange(len(row))
 
 
-def meetings(one: Group, other: Group) -> Iterator[Shared]:
-    """All pairs of the groups' entities that share a key, those of a few entities of ``one`` at a time."""
-    place, length = lookup(one, other)
+def meetings(one: Group, other: Group, low: int = 0, high: int | None = None, done: np.ndarray | None = None) -> Iterator[Shared]:
+    """All pairs of the groups' entities that share a key, those of a few entities of ``one`` at a time.
+
+    Only entities ``low`` to ``high`` of ``other`` take part, and none of ``one`` that is ``done``.
+    """
+    high = len(other.ids) if high is None else high
+    place, length = lookup(one, other, low, high)
+    if done is not None:
+        length[done[one.number]] = 0
     ends = np.r_[0, np.cumsum(length)][one.starts]
     start = 0
     while start < len(one.ids):
@@ -122,7 +137,7 @@ def meetings(one: Group, other: Group) -> Iterator[Shared]:
                 apart = one.number[mine] != other.holder[theirs]
                 mine, theirs = mine[apart], theirs[apart]
             if len(mine):
-                yield Shared(one, other, start, stop, mine, theirs)
+                yield Shared(one, other, start, stop, mine, theirs, low, high)
         start = stop
 
 
@@ -183,27 +198,38 @@ def in_groups(prefs: DataFrame, entity: str, key: str, found: Callable[[Group, G
     return dealt.repartitionById(groups * (groups + 1) // 2, "_task").drop("_task").mapInArrow(run, columns)
 
 
-def compare(prefs: DataFrame, entity: str, key: str, measure: Measure, columns: str, nearest: int | None = None) -> DataFrame:
+def compare(prefs: DataFrame, entity: str, key: str, measure: Measure, columns: str, nearest: int | None = None, most: float | None = None) -> DataFrame:
     """(a, b, ...) with the ``columns`` that ``measure`` makes, for every pair a < b with a shared key.
 
     With ``nearest`` both directions count, and each a comes only with its ``nearest`` best b of
-    every group by the first column; equal ones go to the smaller b.
+    every group by the first column; equal ones go to the smaller b.  ``most`` is a value that
+    no pair exceeds, if there is one: an entity with so many pairs that reach it needs no larger b.
     """
     def found(one: Group, other: Group) -> Iterator[list[np.ndarray]]:
         for shared in meetings(one, other):
             values = list(measure(shared).values())
             kept = ~np.ma.getmaskarray(values[0])
-            if nearest is None and one is other:
+            if one is other:
                 kept &= shared.one < shared.other
             kept = np.flatnonzero(kept)
-            if nearest is not None:
-                kept = kept[_best(shared.one[kept], np.ma.getdata(values[0])[kept], nearest)]
             a, b = one.ids[shared.one[kept]], other.ids[shared.other[kept]]
-            if nearest is None:
-                a, b = np.minimum(a, b), np.maximum(a, b)
-            yield [a, b, *(np.ma.getdata(v)[kept] for v in values)]
+            yield [np.minimum(a, b), np.maximum(a, b), *(np.ma.getdata(v)[kept] for v in values)]
+
+    def best(one: Group, other: Group) -> Iterator[list[np.ndarray]]:
+        reached, low = np.zeros(len(one.ids), np.int64), 0
+        while low < len(other.ids):
+            high = len(other.ids) if most is None else min(len(other.ids), max(FIRST_COMPARED, 4 * low))
+            for shared in meetings(one, other, low, high, reached >= nearest):
+                values = list(measure(shared).values())
+                kept = np.flatnonzero(~np.ma.getmaskarray(values[0]))
+                kept = kept[_best(shared.one[kept], np.ma.getdata(values[0])[kept], nearest)]
+                if most is not None:
+                    full = comparable_values(np.ma.getdata(values[0])[kept]) >= comparable_values(np.float64(most))
+                    reached += np.bincount(shared.one[kept[full]], minlength=len(reached))
+                yield [one.ids[shared.one[kept]], other.ids[shared.other[kept]], *(np.ma.getdata(v)[kept] for v in values)]
+            low = high
 
-    return in_groups(prefs, entity, key, found, f"a long, b long, {columns}", nearest is not None)
+    return in_groups(prefs, entity, key, found if nearest is None else best, f"a long, b long, {columns}", nearest is not None)
 
 
 class Nearby:

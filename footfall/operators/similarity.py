@@ -16,6 +16,8 @@ from footfall.operators.pairs import Measure, Shared, compare
 
 METHODS = ("pearson", "euclidean", "cosine", "tanimoto", "loglikelihood", "spearman", "cityblock")
 
+# Methods whose value is never above one, rounding included.
+_UP_TO_ONE = ("euclidean", "tanimoto")
 # Relative size below which a sum of squared deviations counts as zero (a constant list).
 _FLAT = 1e-12
 
@@ -94,7 +96,8 @@ def _measured(prefs: DataFrame, method: str, axis: str, nearest: int | None = No
     keys, more = None, ""
     if method == "loglikelihood":
         keys, more = prefs.select(F.count_distinct(key)).first()[0], ", g2 double"
-    return compare(prefs, entity, key, measure(method, keys), f"similarity double, overlap long{more}", nearest)
+    return compare(prefs, entity, key, measure(method, keys), f"similarity double, overlap long{more}", nearest,
+                   1.0 if method in _UP_TO_ONE else None)
 
 
 def similarity(prefs: DataFrame, method: str, axis: str = "item", pairs: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ def views(request, spark, monkeypatch):
     rows = [(user, item, float(dice.randint(1, 5))) for user, items in sets.items() for item in items]
     monkeypatch.setattr(P, "ROWS_PER_GROUP", -(-len(rows) // request.param))
     monkeypatch.setattr(P, "MEETINGS", 500)
+    monkeypatch.setattr(P, "FIRST_COMPARED", 4)
     return sets, spark.createDataFrame(rows, "user_id long, item_id long, rating double")
 
 
@@ -59,3 +60,17 @@ def test_search_for_the_nearest_compares_few_pairs(monkeypatch):
     monkeypatch.setattr(P.Nearby, "_shared", lambda self, a, b, has: compared.append(len(b)) or shared(self, a, b, has))
     found = sum(len(a) for a, _, _ in P.Nearby(group, 2).search(group))
     assert found == 2 * users and sum(compared) < users * users / 20
+
+
+def test_search_by_ratings_ends_once_others_agree_fully(monkeypatch):
+    """Everyone rated item 0 and many gave it the same made-up rating, so the first of them are the nearest."""
+    dice, users = np.random.default_rng(5), 3000
+    rating, met, places = dice.integers(1, 6, users).astype(float), [], P.expand
+    group = P.Group(np.arange(users), np.zeros(users, int), rating)
+    monkeypatch.setattr(P, "in_groups", lambda prefs, entity, key, found, *rest: list(found(group, group)))
+    monkeypatch.setattr(P, "expand", lambda first, length: met.append(length.sum()) or places(first, length))
+    a, b, value = (np.concatenate(c) for c in zip(*(part[:3] for part in S.nearest(None, "euclidean", 2))))
+    pairs = sorted(zip(a, -value, b))
+    want = {u: [v for v in np.flatnonzero(rating == rating[u])[:3] if v != u][:2] for u in range(users)}
+    assert {u: [v for x, _, v in pairs if x == u][:2] for u in range(0, users, 100)} == {u: want[u] for u in range(0, users, 100)}
+    assert sum(met) < users * users / 5
