@@ -15,6 +15,10 @@ from footfall.operators.skew import heavy_keys, row_counts
 from footfall.session import checkpoint_dir
 
 
+# Rounds after which ranks are carried on to where they are heading.
+EXTRAPOLATED = (10, 20)
+
+
 def graph_nodes(edges: DataFrame) -> DataFrame:
     """All ids appearing at either end of an edge."""
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -47,10 +51,10 @@ class _Propagator:
         self.hot = hot
         salts = F.coalesce(F.col("_salts"), F.lit(1))
         # Checkpointed (not cached) so the table keeps its partitioning across rounds and
-        # survives the loss of an executor.
+        # survives the loss of an executor, and sorted once for the joins of all rounds.
         self.edges = (transitions.join(hot, ["src"], "left")
                       .withColumn("_salt", F.pmod(F.xxhash64("dst"), salts).cast("int")).drop("_salts")
-                      .repartition(partitions, "src", "_salt").checkpoint())
+                      .repartition(partitions, "src", "_salt").sortWithinPartitions("src", "_salt").checkpoint())
         self.partitions = partitions
 
     def step(self, ranks: DataFrame) -> DataFrame:
@@ -109,6 +113,17 @@ def pagerank_fixed(edges: DataFrame, iterations: int = 10, damping: float = 0.85
     return ranks.select("node", norm.cast("double").alias("rank"))
 
 
+def _extrapolated(ranks: DataFrame, before: DataFrame, damping: float) -> DataFrame:
+    """Where ranks are heading, from those of two rounds ``before``; their sum stays the same.
+
+    Rank inside groups of nodes that no edge leaves settles slowest: what is missing shrinks by
+    ``damping`` each round, with its sign changing where nodes point at each other.
+    """
+    left = damping * damping
+    return (ranks.join(before.select("node", F.col("rank").alias("_before")), "node")
+            .select("node", "has_out", ((F.col("rank") - left * F.col("_before")) / (1 - left)).alias("rank")).checkpoint())
+
+
 def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                        max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
     """Stationary PageRank with dead-end rank shared out evenly.
@@ -116,7 +131,8 @@ def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     ``r(t) = (1-d)/N + d * (sum weight(s,t) * r(s) + D/N)`` over distinct edges, where ``D``
     is the rank on nodes without out-edges.  Iterates from the uniform vector until the
     largest change, relative to the mean rank ``1/N``, is below ``tol`` (tested every
-    ``check_every`` rounds, so most rounds run a single job).
+    ``check_every`` rounds, so most rounds run a single job).  After the EXTRAPOLATED rounds
+    ranks are carried on; as plain rounds follow, they settle on the same vector in fewer rounds.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -124,7 +140,7 @@ def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     nodes = _with_out(graph_nodes(edges), trans).persist()
     n = nodes.count()
     prop = _Propagator(trans, _partitions(spark))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = before = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for it in range(1, max_iterations + 1):
         dangling = F.coalesce(ranks.filter(~F.col("has_out")).select(F.sum("rank")).scalar(), F.lit(0.0))
         inflow = prop.step(ranks)
@@ -137,9 +153,10 @@ def pagerank_converged(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
             delta = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
             done = delta is not None and delta * n < tol
-        ranks = new
         if done:
+            ranks = new
             break
+        before, ranks = ranks, _extrapolated(new, before, damping) if it in EXTRAPOLATED and damping < 1 else new
     else:
         raise RuntimeError(f"ranks did not settle in {max_iterations} rounds")
     prop.release()

@@ -134,3 +134,14 @@ def test_matrix_product_in_tiles_shuffles_no_products(spark, monkeypatch, capsys
 
 def test_matrix_product_matches_sql(spark, sf001):
     assert_same(G.sparse_matrix_product(spark, sf001), G.SPARSE_MATRIX_PRODUCT_SQL, sf001, keys=["i", "j"])
+
+
+def test_ranks_of_closed_pairs_settle_in_few_rounds(spark):
+    """Nodes 1 and 2 only follow each other and draw others' rank, which plain rounds take over 80 times to settle."""
+    edges = [(1, 2), (2, 1), (3, 1), (4, 1), (5, 6), (6, 5), (6, 1), (7, 5)]
+    nodes = range(1, 8)
+    want = {n: 1 / 7 for n in nodes}
+    for _ in range(300):
+        want = {n: 0.15 / 7 + 0.85 * sum(want[s] / sum(s == a for a, _ in edges) for s, t in edges if t == n) for n in nodes}
+    got = PR.pagerank_converged(spark.createDataFrame(edges, "src long, dst long"), max_iterations=50)
+    assert {r.node: r["rank"] for r in got.collect()} == {n: pytest.approx(want[n], rel=1e-6) for n in nodes}
